@@ -8,13 +8,13 @@ the block aggregate needs no window of its own and combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.geo import heading_delta, planar_step
 
 
-def assign_blocks(points: DataFrame, sample_size: int) -> DataFrame:
+def assign_blocks(points: DataFrame, sample_size: int | Column) -> DataFrame:
     """Add ``sample_index`` and per-step values to time-ordered points.
 
     delta: signed heading change from the predecessor in the same block.
@@ -22,7 +22,7 @@ def assign_blocks(points: DataFrame, sample_size: int) -> DataFrame:
     bridge_step: X/Y distance from the nearest earlier point of the same block
     that has a position (used by the bridging distance).
     """
-    s = F.lit(sample_size)
+    s = sample_size if isinstance(sample_size, Column) else F.lit(sample_size)
     same_block = (F.col("pos") % s) != 0
     prev = F.col("_prev_row.v")
     cols = {"sample_index": F.floor(F.col("pos") / s).cast("long")}
@@ -39,11 +39,12 @@ def assign_blocks(points: DataFrame, sample_size: int) -> DataFrame:
     return points.withColumns(cols)
 
 
-def block_aggregate(blocked: DataFrame) -> DataFrame:
-    """One row per (ID, sample_index) with every block statistic, before the
-    two-row minimum is applied (``block_rows`` is kept for that)."""
+def block_aggregate(blocked: DataFrame, group=("ID", "sample_index")) -> DataFrame:
+    """One row per block (``group``, by default ID and sample_index) with every
+    block statistic, before the two-row minimum is applied (``block_rows`` is
+    kept for that)."""
     has_xy = F.col("X").isNotNull() & F.col("Y").isNotNull()
-    return blocked.groupBy("ID", "sample_index").agg(
+    return blocked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("block_rows"),
         F.min(F.struct("pos", "Tail", "ts")).alias("_first"),
         F.max(F.struct("pos", "ts")).alias("_last"),
@@ -55,8 +56,9 @@ def block_aggregate(blocked: DataFrame) -> DataFrame:
     )
 
 
-def block_features(blocks: DataFrame, distance: str = "strict", undated_duration: str = "zero") -> DataFrame:
-    """The nine feature columns of every block of at least two reports."""
+def block_features(blocks: DataFrame, distance: str = "strict", undated_duration: str = "zero", leading=()) -> DataFrame:
+    """The nine feature columns of every block of at least two reports, after
+    any ``leading`` grouping columns."""
     entry = F.col("_first.ts")
     exit_ = F.col("_last.ts")
     seconds = F.timestamp_diff("MICROSECOND", entry, exit_) / F.lit(1e6)
@@ -66,6 +68,7 @@ def block_features(blocks: DataFrame, distance: str = "strict", undated_duration
     else:
         dist = F.coalesce(F.col("_bridge_path"), F.lit(0.0))
     return blocks.where(F.col("block_rows") >= 2).select(
+        *leading,
         "ID",
         F.col("_first.Tail").alias("Tail"),
         "sample_index",

@@ -294,3 +294,134 @@ FLIGHT_FEATURES_DATED_DEDUP_SQL = _chain(*_BASE_DATED, _blocks_cte(100, "strict"
 FLIGHT_FEATURES_LENIENT_SQL = _chain(*_BASE_FFILL, _blocks_cte(100, "bridge", "null"), ENRICH_CTE, FILTER_CTE) + (
     f" SELECT {_FLIGHT_COLUMNS} FROM flight_features"
 )
+
+_BLOCKS = _blocks_cte(100, "strict", "zero")
+
+BLOCK_ASSIGNMENT_SQL = _chain(*_BASE) + (
+    " SELECT ID, CAST(pos AS BIGINT) AS pos, CAST(pos // 100 AS BIGINT) AS sample_index,"
+    " CAST(count(*) OVER (PARTITION BY ID, pos // 100) AS BIGINT) AS block_rows FROM clean_tracks"
+)
+
+HEADING_DELTAS_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, CAST(pos AS BIGINT) AS pos, CAST(sample_index AS BIGINT) AS sample_index, delta"
+    " FROM stepped WHERE pos % 100 <> 0"
+)
+
+STEP_DISTANCES_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, CAST(pos AS BIGINT) AS pos, CAST(sample_index AS BIGINT) AS sample_index, step"
+    " FROM stepped WHERE pos % 100 <> 0"
+)
+
+BLOCK_ENDPOINTS_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, CAST(sample_index AS BIGINT) AS sample_index, Tail, entry_time, exit_time, block_rows"
+    " FROM block_stats"
+)
+
+BLOCK_DURATION_SQL = _chain(*_BASE, _BLOCKS) + " SELECT ID, sample_index, duration FROM block_features"
+
+BLOCK_MEAN_SPEED_SQL = _chain(*_BASE, _BLOCKS) + " SELECT ID, sample_index, mean_speed FROM block_features"
+
+BLOCK_HEADING_CHANGE_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, sample_index, mean_changeofheading FROM block_features"
+)
+
+BLOCK_DISTANCE_SQL = _chain(*_BASE, _BLOCKS) + " SELECT ID, sample_index, distance FROM block_features"
+
+BLOCK_DISTANCE_SKIP_MISSING_SQL = _chain(*_BASE, _blocks_cte(100, "bridge", "zero")) + (
+    " SELECT ID, sample_index, distance FROM block_features"
+)
+
+MEDIAN_DURATION_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, CAST(count(*) AS BIGINT) AS blocks, median(duration) AS median_duration"
+    " FROM block_features GROUP BY ID"
+)
+
+DURATION_OUTLIER_FILTER_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, Tail, sample_index, entry_time, exit_time, duration, mean_speed, mean_changeofheading, distance"
+    " FROM (SELECT *, median(duration) OVER (PARTITION BY ID) AS m FROM block_features) WHERE duration <= 1.5 * m"
+)
+
+ENRICH_WITHOUT_REGISTRY_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, Tail, sample_index, entry_time, exit_time, duration, mean_speed, mean_changeofheading, distance,"
+    " 'UNKNOWN' AS icao24, 'UNKNOWN' AS icaoaircrafttype, CAST(1 AS BIGINT) AS type_code FROM block_features"
+)
+
+FLIGHT_FEATURES_NO_REGISTRY_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT ID, Tail, sample_index, entry_time, exit_time, duration, mean_speed, mean_changeofheading, distance,"
+    " 'UNKNOWN' AS icao24, 'UNKNOWN' AS icaoaircrafttype, CAST(1 AS BIGINT) AS type_code"
+    " FROM (SELECT *, median(duration) OVER (PARTITION BY ID) AS m FROM block_features) WHERE duration <= 1.5 * m"
+)
+
+TYPE_CODES_SQL = _chain(*_BASE, _BLOCKS, ENRICH_CTE) + " SELECT icaoaircrafttype, type_code, blocks FROM type_codes"
+
+ATTACH_GROUP_MEDIAN_SQL = _chain(*_BASE, _BLOCKS, ENRICH_CTE) + (
+    f" SELECT {_FLIGHT_COLUMNS}, median(duration) OVER (PARTITION BY ID) AS median_duration FROM enriched"
+)
+
+UNMATCHED_TAILS_SQL = _chain(*_BASE, _BLOCKS, ENRICH_CTE) + (
+    f" SELECT {_norm('Tail')} AS tail, CAST(count(*) AS BIGINT) AS blocks, CAST(count(DISTINCT ID) AS BIGINT) AS aircraft"
+    f" FROM block_features WHERE {_norm('Tail')} NOT IN"
+    " (SELECT registration FROM registry WHERE registration IS NOT NULL) GROUP BY 1"
+)
+
+AMBIGUOUS_TYPE_BLOCKS_SQL = _chain(*_BASE, _BLOCKS, ENRICH_CTE) + (
+    " SELECT ID, sample_index, any_value(Tail) AS Tail, CAST(count(*) AS BIGINT) AS matches,"
+    " CAST(count(DISTINCT icaoaircrafttype) AS BIGINT) AS types FROM enriched GROUP BY ID, sample_index"
+    " HAVING count(DISTINCT icaoaircrafttype) >= 2"
+)
+
+TYPE_FEATURE_STATS_SQL = _chain(*_BASE, _BLOCKS, ENRICH_CTE, FILTER_CTE) + (
+    " SELECT icaoaircrafttype, CAST(count(*) AS BIGINT) AS blocks, CAST(count(DISTINCT ID) AS BIGINT) AS aircraft,"
+    " avg(duration) AS avg_duration, avg(mean_speed) AS avg_mean_speed,"
+    " avg(mean_changeofheading) AS avg_heading_change, avg(distance) AS avg_distance"
+    " FROM flight_features GROUP BY icaoaircrafttype"
+)
+
+RUN_SUMMARY_SQL = _chain(*_BASE, _BLOCKS, ENRICH_CTE, FILTER_CTE) + (
+    " SELECT (SELECT CAST(count(*) AS BIGINT) FROM feed_files) AS files_processed,"
+    " (SELECT CAST(count(DISTINCT ID) AS BIGINT) FROM usable) AS distinct_ids,"
+    " (SELECT CAST(count(*) AS BIGINT) FROM track_facts WHERE eligible) AS processed_aircraft,"
+    " (SELECT CAST(count(*) AS BIGINT) FROM flight_features) AS extracted_features"
+)
+
+POSITION_JUMPS_SQL = _chain(*_BASE) + (
+    " SELECT ID, pos, ts, meters, seconds FROM ("
+    "  SELECT ID, CAST(pos AS BIGINT) AS pos, ts,"
+    "   sqrt(pow(X - lag(X) OVER w, 2) + pow(Y - lag(Y) OVER w, 2) + pow(Z - lag(Z) OVER w, 2)) AS meters,"
+    "   date_diff('microsecond', lag(ts) OVER w, ts) / 1e6 AS seconds"
+    "  FROM clean_tracks WINDOW w AS (PARTITION BY ID ORDER BY pos))"
+    " WHERE meters IS NOT NULL AND seconds IS NOT NULL AND meters > 400 * seconds"
+)
+
+TRACK_GAPS_SQL = _chain(*_BASE) + (
+    " SELECT ID, max(gap) AS max_gap_seconds, CAST(count(*) FILTER (WHERE gap > 600) AS BIGINT) AS long_gaps FROM ("
+    "  SELECT ID, date_diff('microsecond', lag(ts) OVER (PARTITION BY ID ORDER BY pos), ts) / 1e6 AS gap"
+    "  FROM clean_tracks WHERE ts IS NOT NULL)"
+    " WHERE gap IS NOT NULL GROUP BY ID"
+)
+
+TRACK_SUMMARY_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT c.ID, c.reports, c.null_ts, c.first_ts, c.last_ts, c.days,"
+    " CAST(coalesce(b.blocks, 0) AS BIGINT) AS blocks, b.total_distance, c.avg_speed FROM ("
+    "  SELECT ID, CAST(count(*) AS BIGINT) AS reports, CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS null_ts,"
+    "   min(ts) AS first_ts, max(ts) AS last_ts, CAST(count(DISTINCT CAST(ts AS DATE)) AS BIGINT) AS days,"
+    "   avg(Speed) AS avg_speed FROM clean_tracks GROUP BY ID) c"
+    " LEFT JOIN (SELECT ID, count(*) AS blocks, sum(distance) AS total_distance FROM block_features GROUP BY ID) b"
+    " USING (ID)"
+)
+
+TRACKS_WITHOUT_POSITION_SQL = _chain(*_BASE, _BLOCKS) + (
+    " SELECT c.ID, CASE WHEN c.lat = 0 AND c.lon = 0 THEN 'both' WHEN c.lat = 0 THEN 'Lat' ELSE 'Lon' END AS missing,"
+    " c.reports, CAST(coalesce(b.blocks, 0) AS BIGINT) AS blocks FROM ("
+    "  SELECT ID, CAST(count(*) AS BIGINT) AS reports, count(Lat) AS lat, count(Lon) AS lon"
+    "  FROM clean_tracks GROUP BY ID) c"
+    " LEFT JOIN (SELECT ID, count(*) AS blocks FROM block_features GROUP BY ID) b USING (ID)"
+    " WHERE c.lat = 0 OR c.lon = 0"
+)
+
+MULTI_SIZE_BLOCK_FEATURES_SQL = _chain(*_BASE) + " " + " UNION ALL ".join(
+    "(" + _chain(_blocks_cte(n, "strict", "zero")[1:]).replace("WITH ", "WITH ", 1)
+    + f" SELECT CAST({n} AS BIGINT) AS sample_size, ID, Tail, sample_index, entry_time, exit_time, duration,"
+    " mean_speed, mean_changeofheading, distance FROM block_features)"
+    for n in (25, 50, 100, 200)
+)
