@@ -343,3 +343,43 @@ def approx_duration_quantiles(spark, folder) -> DataFrame:
 
 def approx_speed_quantiles_by_type(spark, folder) -> DataFrame:
     return I.approx_speed_quantiles_by_type(feature_run(spark, folder).result)
+
+
+# Variants of the whole job ---------------------------------------------------------
+
+def flight_features_parallel(spark, folder, workers: int = 4) -> DataFrame:
+    """The job as a multi-worker run: the per-track stages run with ``workers``
+    parallel tasks, their per-block result is written once to the shared
+    folder, then joined, filtered and returned. Rows do not depend on ``workers``."""
+    from skytrace.plans.job import materialize_blocks, shuffle_partitions
+
+    run = feature_run(spark, folder)
+    with shuffle_partitions(spark, workers):
+        materialize_blocks(run)
+    return run.result
+
+
+def export_features_by_day(spark, folder) -> DataFrame:
+    """Feature rows written to a day-partitioned folder and read back."""
+    from skytrace.plans.job import export_features_by_day as export
+    from skytrace.session import fresh_subdir
+
+    return export(feature_run(spark, folder).result, fresh_subdir(spark, "features-by-day"))
+
+
+# Models ---------------------------------------------------------------------------
+
+def aircraft_type_classifier(spark, folder) -> DataFrame:
+    """Predicted types of blocks whose tail matches no registry record, from a
+    random forest trained on matched blocks."""
+    from skytrace.operators.models import classify_unmatched
+
+    run = feature_run(spark, folder)
+    return classify_unmatched(run.enriched, run.registry)
+
+
+def block_feature_clusters(spark, folder) -> DataFrame:
+    """k-means behaviour clusters of the feature blocks."""
+    from skytrace.operators.models import cluster_blocks
+
+    return cluster_blocks(feature_run(spark, folder).result)
