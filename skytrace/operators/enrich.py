@@ -43,15 +43,24 @@ def type_code_table(enriched: DataFrame) -> DataFrame:
     return firsts.select("icaoaircrafttype", F.row_number().over(w).cast("long").alias("type_code"), "blocks")
 
 
-def enrich_registry(features: DataFrame, registry: DataFrame) -> DataFrame:
-    """Left-join blocks to every registry record with an equal normalised key.
+def extend_type_codes(known: DataFrame | None, joined: DataFrame) -> DataFrame:
+    """A type dictionary covering ``joined``: existing codes stay, new types get
+    the next codes in first-appearance order. Used when features are kept up
+    to date batch by batch, so rows of untouched tracks keep their codes."""
+    fresh = type_code_table(joined).select("icaoaircrafttype", "type_code")
+    if known is None:
+        return fresh
+    new = fresh.join(known, "icaoaircrafttype", "left_anti")
+    base = known.agg(F.coalesce(F.max("type_code"), F.lit(0)).alias("_base"))
+    w = Window.orderBy("type_code")
+    numbered = new.crossJoin(base).select(
+        "icaoaircrafttype", (F.col("_base") + F.row_number().over(w)).cast("long").alias("type_code")
+    )
+    return known.select("icaoaircrafttype", "type_code").unionByName(numbered)
 
-    A block matching m records appears m times; unmatched blocks keep null
-    registry columns. Null icao24 / icaoaircrafttype become 'UNKNOWN' and
-    ``type_code`` numbers the types. The registry grows with the data, so the
-    join is left to the planner: adaptive execution broadcasts the registry when
-    its measured size allows, and splits a hot tail's partition otherwise.
-    """
+
+def join_registry(features: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry left join with the 'UNKNOWN' fills, without type codes."""
     reg = normalize_registry(registry).where(F.col("registration").isNotNull())
     cols = _registry_columns(features, reg)
     reg = reg.select(F.col("registration").alias("_key"), *[F.col(c).alias(o) for c, o in cols])
@@ -61,12 +70,29 @@ def enrich_registry(features: DataFrame, registry: DataFrame) -> DataFrame:
         if c not in joined.columns:
             joined = joined.withColumn(c, F.lit(None).cast("string"))
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(UNKNOWN)))
-    codes = type_code_table(joined).select("icaoaircrafttype", "type_code")
     out_order = list(features.columns) + [o for _, o in cols]
     for c in ("icao24", "icaoaircrafttype"):
         if c not in out_order:
             out_order.append(c)
-    return joined.join(codes, "icaoaircrafttype", "left").select(*out_order, "type_code")
+    return joined.select(*out_order)
+
+
+def enrich_registry(features: DataFrame, registry: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Left-join blocks to every registry record with an equal normalised key.
+
+    A block matching m records appears m times; unmatched blocks keep null
+    registry columns. Null icao24 / icaoaircrafttype become 'UNKNOWN' and
+    ``type_code`` numbers the types (or comes from ``codes``, a type
+    dictionary covering every type present). The registry grows with the data,
+    so the join is left to the planner: adaptive execution broadcasts the
+    registry when its measured size allows, and splits a hot tail's partition
+    otherwise.
+    """
+    joined = join_registry(features, registry)
+    if codes is None:
+        codes = type_code_table(joined)
+    codes = codes.select("icaoaircrafttype", "type_code")
+    return joined.join(codes, "icaoaircrafttype", "left").select(*joined.columns, "type_code")
 
 
 def enrich_without_registry(features: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ class FeatureRun:
         self.registry = registry
         self.config = config
 
+    @classmethod
+    def from_usable(cls, usable: DataFrame, registry: DataFrame | None = None,
+                    config: FeatureConfig = FeatureConfig()) -> "FeatureRun":
+        """Start from rows already known to be usable (with per-row ``has_date``
+        and ``has_time`` facts of their files), such as an ingested reports table."""
+        run = cls(usable, None, registry, config)
+        run.__dict__["usable"] = usable
+        return run
+
     @cached_property
     def status(self) -> DataFrame:
         return file_status(self.files, self.reports)
