@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrace.session import reuse
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
@@ -41,6 +43,7 @@ def sequence_index(
     prev_values: Mapping[str, Column] | None = None,
     next_values: Mapping[str, Column] | None = None,
     weight: Column | None = None,
+    keep: list | None = None,
 ) -> DataFrame:
     """Add a 0-based position per key, plus nearest earlier/later non-null values.
 
@@ -56,6 +59,7 @@ def sequence_index(
     next_values: the same for the nearest strictly later row.
     weight: optional non-negative long column; the position is then the sum of
         the weights of all earlier rows (a cumulative count), not a row count.
+    keep: list collecting the persisted intermediate (see ``session.reuse``).
     """
     prev_values = dict(prev_values or {})
     next_values = dict(next_values or {})
@@ -87,7 +91,7 @@ def sequence_index(
         lagged.append(F.expr(f"lag(_tag_{name}) ignore nulls").over(w_local).alias(f"_in_prev_{name}"))
     for name in next_values:
         lagged.append(F.expr(f"lead(_tag_{name}) ignore nulls").over(w_local).alias(f"_in_next_{name}"))
-    rows = base.select("*", *lagged) if lagged else base
+    rows = reuse(base.select("*", *lagged) if lagged else base, keep)
 
     # One row per chunk: its size and its last / first non-null values.
     aggs = [F.sum("_size").alias("_n")]
@@ -145,7 +149,8 @@ def sequence_index(
     return joined.select(*out_cols)
 
 
-def exact_group_median(df: DataFrame, key: str, value: str, out: str = "median", count_out: str | None = None) -> DataFrame:
+def exact_group_median(df: DataFrame, key: str, value: str, out: str = "median", count_out: str | None = None,
+                       keep: list | None = None) -> DataFrame:
     """Exact median of ``value`` per ``key``: the middle value, or the mean of
     the two middle values for an even count. Nulls are ignored.
 
@@ -156,8 +161,9 @@ def exact_group_median(df: DataFrame, key: str, value: str, out: str = "median",
     count when ``count_out`` is given).
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_chunk", F.floor(F.col(value)))
-    ranked = sequence_index(counts, [key], ["_chunk"], [F.col(value)], index_col="_before", weight=F.col("_c"))
+    counts = reuse(counts.withColumn("_chunk", F.floor(F.col(value))), keep)
+    ranked = sequence_index(counts, [key], ["_chunk"], [F.col(value)], index_col="_before", weight=F.col("_c"),
+                            keep=keep)
     totals = counts.groupBy(key).agg(F.sum("_c").alias("_total"))
     ranked = ranked.join(totals, key)
     # 1-based ranks of the two middle values.

@@ -56,7 +56,7 @@ def eligible_rows(deduped: DataFrame, facts: DataFrame) -> DataFrame:
     return deduped.join(keep, "ID", "inner")
 
 
-def fill_gaps(rows: DataFrame, mode: str = "linear", columns=NUMERIC_FIELDS) -> DataFrame:
+def fill_gaps(rows: DataFrame, mode: str = "linear", columns=NUMERIC_FIELDS, keep: list | None = None) -> DataFrame:
     """Coerce the numeric fields and fill their gaps per track in arrival order.
 
     linear: a null between numbers v0 at position i0 and v1 at i1 becomes
@@ -79,6 +79,7 @@ def fill_gaps(rows: DataFrame, mode: str = "linear", columns=NUMERIC_FIELDS) ->
         index_col="_arrival",
         prev_values=prev,
         next_values=nxt,
+        keep=keep,
     )
     filled = {}
     for c in columns:
@@ -114,7 +115,8 @@ def add_ecef(rows: DataFrame, height_m: float) -> DataFrame:
     return rows.withColumns({"X": x, "Y": y, "Z": z})
 
 
-def time_order(rows: DataFrame, ts: Column | None = None, with_neighbours: bool = False) -> DataFrame:
+def time_order(rows: DataFrame, ts: Column | None = None, with_neighbours: bool = False,
+               keep: list | None = None) -> DataFrame:
     """Number each track's rows from 0 by timestamp (nulls last, ties by arrival).
 
     Rows are chunked by minute of their timestamp (rows without one by report
@@ -143,5 +145,6 @@ def time_order(rows: DataFrame, ts: Column | None = None, with_neighbours: bool
         order=[F.col("ts").asc_nulls_last(), F.col("src_file"), F.col("line_no")],
         index_col="pos",
         prev_values=prev,
+        keep=keep,
     )
     return ordered.drop("_ck_null", "_ck_minute", "_ck_file")

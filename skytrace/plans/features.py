@@ -24,6 +24,11 @@ from skytrace.operators import outliers as O
 from skytrace.operators import tracks as T
 from skytrace.operators.dedup import dedup_reports
 from skytrace.operators.validation import file_status, usable_reports
+from skytrace.session import reuse
+
+# Fields no block feature uses. A lean run drops them right after the scan, so
+# the long weather text never travels through the shuffles.
+LEAN_DROPPED = ("Altitude", "Metar", "overflow")
 
 CLEAN_COLUMNS = (
     "src_file", "line_no", "ID", "Date", "Time", "Altitude", "Speed", "Heading", "Lat", "Lon",
@@ -37,14 +42,20 @@ class FeatureRun:
     reports: one row per data line (src_file, line_no, report fields, overflow).
     files: one row per landed file (src_file, receiver, header, size_bytes, landed_at).
     registry: optional registry table (registration first, any other columns).
+    lean: drop the fields that only the cleaned point table shows (Altitude,
+        Metar) right after the scan; block features and all later tables are
+        unchanged, and ``clean`` then shows those two fields as placeholders.
     """
 
     def __init__(self, reports: DataFrame, files: DataFrame, registry: DataFrame | None = None,
-                 config: FeatureConfig = FeatureConfig()):
+                 config: FeatureConfig = FeatureConfig(), lean: bool = False):
         self.reports = reports
         self.files = files
         self.registry = registry
         self.config = config
+        self.lean = lean
+        # Checkpointed intermediates of this run (see ``session.reuse``).
+        self.kept: list[DataFrame] = []
 
     @classmethod
     def from_usable(cls, usable: DataFrame, registry: DataFrame | None = None,
@@ -61,11 +72,14 @@ class FeatureRun:
 
     @cached_property
     def usable(self) -> DataFrame:
-        return usable_reports(self.reports, self.status)
+        rows = usable_reports(self.reports, self.status)
+        if self.lean:
+            rows = rows.select(*[c for c in rows.columns if c not in LEAN_DROPPED])
+        return rows
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return dedup_reports(self.usable, on_date=self.config.dedup_on_date)
+        return reuse(dedup_reports(self.usable, on_date=self.config.dedup_on_date), self.kept)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -78,13 +92,13 @@ class FeatureRun:
     @cached_property
     def filled(self) -> DataFrame:
         """Eligible rows with numeric gaps filled (arrival index in ``_arrival``)."""
-        return T.fill_gaps(self.eligible, self.config.fill)
+        return T.fill_gaps(self.eligible, self.config.fill, keep=self.kept)
 
     @cached_property
     def clean_with_neighbours(self) -> DataFrame:
         rows = T.fill_text(self.filled)
         rows = T.add_ecef(rows, self.config.height_m)
-        return T.time_order(rows, with_neighbours=True)
+        return T.time_order(rows, with_neighbours=True, keep=self.kept)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -95,7 +109,7 @@ class FeatureRun:
     def block_stats(self) -> DataFrame:
         """Per-block aggregate, one-row blocks included (see ``block_rows``)."""
         blocked = B.assign_blocks(self.clean_with_neighbours, self.config.sample_size)
-        return B.block_aggregate(blocked)
+        return reuse(B.block_aggregate(blocked), self.kept)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -106,12 +120,12 @@ class FeatureRun:
     def enriched(self) -> DataFrame:
         if self.registry is None:
             return E.enrich_without_registry(self.features)
-        return E.enrich_registry(self.features, self.registry)
+        return reuse(E.enrich_registry(self.features, self.registry), self.kept)
 
     @cached_property
     def result(self) -> DataFrame:
         """Enriched, outlier-filtered feature rows."""
-        return O.filter_outliers(self.enriched, self.config.outlier_factor)
+        return O.filter_outliers(self.enriched, self.config.outlier_factor, keep=self.kept)
 
 
 def block_assignment(clean: DataFrame, sample_size: int) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the job needs: UTC so naive report times are never shifted, ANSI
 # casts (bad text goes through try_* functions), adaptive execution for
@@ -70,3 +70,21 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("file:") or os.path.isabs(path)
+
+
+def reuse(df: DataFrame, keep: list | None = None) -> DataFrame:
+    """Checkpoint a DataFrame that a plan reads in two branches (a table and a
+    summary of itself joined back, say) into the shared checkpoint folder.
+
+    Without it each branch is pruned differently, so Spark cannot share the
+    exchange and recomputes the whole upstream once per branch, which doubles
+    at every such step. The eager checkpoint computes the table once and cuts
+    the lineage: both branches read the written copy, and a lost executor costs
+    a re-read, not a recomputation of the chain. The checkpointed frame is
+    appended to ``keep`` when given.
+    """
+    shared_dir(df.sparkSession)
+    out = df.checkpoint(eager=True)
+    if keep is not None:
+        keep.append(out)
+    return out
