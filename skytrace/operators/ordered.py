@@ -44,6 +44,7 @@ def sequence_index(
     next_values: Mapping[str, Column] | None = None,
     weight: Column | None = None,
     keep: list | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add a 0-based position per key, plus nearest earlier/later non-null values.
 
@@ -59,7 +60,10 @@ def sequence_index(
     next_values: the same for the nearest strictly later row.
     weight: optional non-negative long column; the position is then the sum of
         the weights of all earlier rows (a cumulative count), not a row count.
-    keep: list collecting the persisted intermediate (see ``session.reuse``).
+    keep: list collecting the checkpointed intermediate (see ``session.reuse``).
+    materialize: checkpoint the windowed rows, which both the chunk summary and
+        the final join read; leave it off when ``df`` is cheap to recompute (a
+        scan or an aggregate of a checkpointed table).
     """
     prev_values = dict(prev_values or {})
     next_values = dict(next_values or {})
@@ -91,7 +95,9 @@ def sequence_index(
         lagged.append(F.expr(f"lag(_tag_{name}) ignore nulls").over(w_local).alias(f"_in_prev_{name}"))
     for name in next_values:
         lagged.append(F.expr(f"lead(_tag_{name}) ignore nulls").over(w_local).alias(f"_in_next_{name}"))
-    rows = reuse(base.select("*", *lagged) if lagged else base, keep)
+    rows = base.select("*", *lagged) if lagged else base
+    if materialize:
+        rows = reuse(rows, keep)
 
     # One row per chunk: its size and its last / first non-null values.
     aggs = [F.sum("_size").alias("_n")]
@@ -156,14 +162,16 @@ def exact_group_median(df: DataFrame, key: str, value: str, out: str = "median",
 
     Equal values are first collapsed into counts (with map-side combining), so
     repeated values cost nothing; the remaining distinct values are ranked in
-    chunks of one unit of value (``floor(value)``) by ``sequence_index``.
+    chunks of one unit of value (``floor(value)``) by ``sequence_index``. The
+    counts are read twice, so ``df`` should be cheap to recompute (a scan or a
+    checkpointed table).
     Returns one row per key that has a non-null value: ``key, out`` (and the
     count when ``count_out`` is given).
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = reuse(counts.withColumn("_chunk", F.floor(F.col(value))), keep)
+    counts = counts.withColumn("_chunk", F.floor(F.col(value)))
     ranked = sequence_index(counts, [key], ["_chunk"], [F.col(value)], index_col="_before", weight=F.col("_c"),
-                            keep=keep)
+                            keep=keep, materialize=False)
     totals = counts.groupBy(key).agg(F.sum("_c").alias("_total"))
     ranked = ranked.join(totals, key)
     # 1-based ranks of the two middle values.
