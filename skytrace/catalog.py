@@ -28,10 +28,14 @@ from skytrace.sources.tables import read_feed, read_registry_table, read_table,
 STANDARD = FeatureConfig()
 
 
-def feature_run(spark: SparkSession, folder: str, config: FeatureConfig = STANDARD, registry: bool = True) -> FeatureRun:
+def feature_run(spark: SparkSession, folder: str, config: FeatureConfig = STANDARD, registry: bool = True,
+                lean: bool = True) -> FeatureRun:
+    """The feature chain over a folder's tables. ``lean`` drops Altitude and
+    Metar right after the scan; only jobs that show those two fields in their
+    output (the cleaned points and the fill steps) turn it off."""
     reports, files = read_feed(spark, folder)
     reg = read_registry_table(spark, folder) if registry else None
-    return FeatureRun(reports, files, reg, config)
+    return FeatureRun(reports, files, reg, config, lean=lean)
 
 
 # Whole jobs -----------------------------------------------------------------
@@ -113,17 +117,19 @@ def track_eligibility(spark, folder) -> DataFrame:
 
 def gap_fill_linear(spark, folder) -> DataFrame:
     """Numeric fields of eligible tracks, gaps interpolated over arrival position."""
-    return feature_run(spark, folder).filled.select("src_file", "line_no", "ID", *NUMERIC_FIELDS)
+    return feature_run(spark, folder, lean=False).filled.select("src_file", "line_no", "ID", *NUMERIC_FIELDS)
 
 
 def gap_fill_ffill(spark, folder) -> DataFrame:
     """Numeric fields of eligible tracks, gaps carried forward then backward."""
-    return feature_run(spark, folder, STANDARD.with_(fill="ffill")).filled.select("src_file", "line_no", "ID", *NUMERIC_FIELDS)
+    run = feature_run(spark, folder, STANDARD.with_(fill="ffill"), lean=False)
+    return run.filled.select("src_file", "line_no", "ID", *NUMERIC_FIELDS)
 
 
 def text_fill_first(spark, folder) -> DataFrame:
     """Tail and Metar of eligible tracks, gaps taking the track's first value."""
-    return T.fill_text(feature_run(spark, folder).eligible).select("src_file", "line_no", "ID", "Tail", "Metar")
+    run = feature_run(spark, folder, lean=False)
+    return T.fill_text(run.eligible).select("src_file", "line_no", "ID", "Tail", "Metar")
 
 
 def time_order(spark, folder) -> DataFrame:
@@ -133,7 +139,7 @@ def time_order(spark, folder) -> DataFrame:
 
 def clean_tracks(spark, folder) -> DataFrame:
     """The cleaned point table."""
-    return feature_run(spark, folder).clean
+    return feature_run(spark, folder, lean=False).clean
 
 
 def time_only_timestamps(spark, folder) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.config import BLOCK_FEATURE_COLUMNS, FeatureConfig
+from skytrace.config import BLOCK_FEATURE_COLUMNS, TEXT_FIELDS, FeatureConfig
 from skytrace.operators import blocks as B
 from skytrace.operators import enrich as E
 from skytrace.operators import outliers as O
@@ -44,7 +44,7 @@ class FeatureRun:
     registry: optional registry table (registration first, any other columns).
     lean: drop the fields that only the cleaned point table shows (Altitude,
         Metar) right after the scan; block features and all later tables are
-        unchanged, and ``clean`` then shows those two fields as placeholders.
+        unchanged, and ``clean`` then leaves those two fields out.
     """
 
     def __init__(self, reports: DataFrame, files: DataFrame, registry: DataFrame | None = None,
@@ -96,14 +96,17 @@ class FeatureRun:
 
     @cached_property
     def clean_with_neighbours(self) -> DataFrame:
-        rows = T.fill_text(self.filled)
+        # A lean run has no Metar to fill; it is left out, not faked.
+        rows = T.fill_text(self.filled, columns=("Tail",) if self.lean else TEXT_FIELDS)
         rows = T.add_ecef(rows, self.config.height_m)
         return T.time_order(rows, with_neighbours=True, keep=self.kept)
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The cleaned point table: one row per kept report of an eligible track."""
-        return self.clean_with_neighbours.select(*CLEAN_COLUMNS)
+        """The cleaned point table: one row per kept report of an eligible track
+        (without Altitude and Metar in a lean run)."""
+        df = self.clean_with_neighbours
+        return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
 
     @cached_property
     def block_stats(self) -> DataFrame:
