@@ -64,11 +64,17 @@ def flight_features_dated_dedup(spark, folder) -> DataFrame:
 def run_summary(spark, folder) -> DataFrame:
     """Counters of one standard run: files, distinct aircraft, tracks, feature rows."""
     run = feature_run(spark, folder)
-    files = run.files.agg(F.count(F.lit(1)).alias("files_processed"))
-    ids = run.usable.agg(F.count_distinct("ID").alias("distinct_ids"))
-    tracks = run.facts.where("eligible").agg(F.count(F.lit(1)).alias("processed_aircraft"))
-    rows = run.result.agg(F.count(F.lit(1)).alias("extracted_features"))
-    return files.crossJoin(ids).crossJoin(tracks).crossJoin(rows)
+    files = run.files.agg(F.count(F.lit(1)))
+    ids = run.usable.agg(F.count_distinct("ID"))
+    tracks = run.facts.where("eligible").agg(F.count(F.lit(1)))
+    rows = run.result.agg(F.count(F.lit(1)))
+    # One row of four scalar subqueries, each a one-row aggregate.
+    return spark.range(1).select(
+        files.scalar().alias("files_processed"),
+        ids.scalar().alias("distinct_ids"),
+        tracks.scalar().alias("processed_aircraft"),
+        rows.scalar().alias("extracted_features"),
+    )
 
 
 # File and report level --------------------------------------------------------

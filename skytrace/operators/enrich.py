@@ -51,11 +51,9 @@ def extend_type_codes(known: DataFrame | None, joined: DataFrame) -> DataFrame:
     if known is None:
         return fresh
     new = fresh.join(known, "icaoaircrafttype", "left_anti")
-    base = known.agg(F.coalesce(F.max("type_code"), F.lit(0)).alias("_base"))
+    base = F.coalesce(known.agg(F.max("type_code")).scalar(), F.lit(0))
     w = Window.orderBy("type_code")
-    numbered = new.crossJoin(base).select(
-        "icaoaircrafttype", (F.col("_base") + F.row_number().over(w)).cast("long").alias("type_code")
-    )
+    numbered = new.select("icaoaircrafttype", (base + F.row_number().over(w)).cast("long").alias("type_code"))
     return known.select("icaoaircrafttype", "type_code").unionByName(numbered)
 
 
