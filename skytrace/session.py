@@ -3,7 +3,6 @@ written intermediates."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,10 +67,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)
-
-
 def reuse(df: DataFrame, keep: list | None = None) -> DataFrame:
     """Checkpoint a DataFrame that a plan reads in two branches (a table and a
     summary of itself joined back, say) into the shared checkpoint folder.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skytrace.plans.job import export_features_by_day, run_feature_job
 from skytrace.sources.csv_tree import read_report_tree, scan_reports
-from skytrace.sources.sinks import read_features_csv
 
 
 def write(path, text):

@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from helpers import files_for, reports, seconds, track
 from skytrace.config import FeatureConfig
 from skytrace.operators import enrich as E
