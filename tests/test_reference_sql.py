@@ -34,6 +34,18 @@ CASES = {
     "normalized_tails": FQ.NORMALIZED_TAILS_SQL,
     "position_jumps": Q.POSITION_JUMPS_SQL,
     "track_summary": Q.TRACK_SUMMARY_SQL,
+    "track_gaps": Q.TRACK_GAPS_SQL,
+    "tracks_without_position": Q.TRACKS_WITHOUT_POSITION_SQL,
+    "type_feature_stats": Q.TYPE_FEATURE_STATS_SQL,
+    "ambiguous_type_blocks": Q.AMBIGUOUS_TYPE_BLOCKS_SQL,
+    "unmatched_tails": Q.UNMATCHED_TAILS_SQL,
+    "attach_group_median": Q.ATTACH_GROUP_MEDIAN_SQL,
+    "heading_deltas": Q.HEADING_DELTAS_SQL,
+    "step_distances": Q.STEP_DISTANCES_SQL,
+    "block_distance_skip_missing": Q.BLOCK_DISTANCE_SKIP_MISSING_SQL,
+    "gap_fill_ffill": Q.GAP_FILL_FFILL_SQL,
+    "load_registry": FQ.LOAD_REGISTRY_SQL,
+    "ecef_positions": FQ.ECEF_POSITIONS_SQL,
 }
 
 
@@ -99,3 +111,17 @@ def test_approximate_estimates_stay_in_bounds(spark, data_dir):
         for q, est in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_speed_quartiles_stay_in_rank_bounds(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    speeds = {}
+    for r in C.flight_features(spark, folder).select("icaoaircrafttype", "mean_speed").collect():
+        speeds.setdefault(r.icaoaircrafttype, []).append(r.mean_speed)
+    for r in C.approx_speed_quantiles_by_type(spark, folder).collect():
+        values = sorted(speeds[r.icaoaircrafttype])
+        n = len(values)
+        assert r.blocks == n
+        for q, est in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
