@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.llm.chat import canonical_turns, format_chat, parse_chat, trained_text
 from skytrace.llm.pieces import piece_functions
+from skytrace.llm.quality import fit_quality, quality_score
+from skytrace.llm.simhash import near_duplicates
 from skytrace.llm.token_counts import token_counter
 
 
@@ -44,3 +47,34 @@ def document_token_counts(spark: SparkSession, folder: str, limit: int = 512) ->
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count(text).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations given as one row for each turn (conv_id, turn, role, text), formatted, and digests of what the output reads back as."""
+    record = F.to_variant_object(F.struct(F.collect_list(F.struct("turn", "role", "text")).alias("turns")))
+    chats = rows.groupBy("conv_id").agg(record.alias("record")).select("conv_id", format_chat(canonical_turns(F.col("record"))).alias("chat"))
+    back = chats.select("conv_id", parse_chat(F.col("chat.text")).alias("turns"), trained_text(F.col("chat.text"), F.col("chat.loss_spans")).alias("loss"), F.length("chat.text").cast("long").alias("formatted_chars"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document (3-word shingles, at most 2 differing bits)."""
+    found = near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a network that never saw a third of the labels (``held_out``)."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    net = fit_quality(labels.where(~held_out).select("doc_id", "quality").join(docs.select("doc_id", "text"), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, net, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
