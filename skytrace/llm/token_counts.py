@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 
 import pyarrow as pa
 import regex
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Most pre-tokens that a worker's cache holds at a time; bounds memory only.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 
 _counters: dict[str, PreTokenCounter] = {}
 
@@ -46,6 +47,7 @@ class PreTokenCounter:
     def __init__(self, tokenizer_json: str, frequent: dict[str, int]):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -98,7 +100,8 @@ def token_counter(spark: SparkSession, tokenizer_path: str):
     def count(texts: pa.Array) -> pa.Array:
         if key not in _counters:
             _counters[key] = PreTokenCounter(*sent.value)
-        return pa.array(_counters[key].count_all(texts.to_pylist()), pa.int64())
+        counts = (n for k in range(0, len(texts), 500) for n in _counters[key].count_all(texts[k : k + 500].to_pylist()))
+        return pa.array(counts, pa.int64())
 
     def apply(text: Column) -> Column:
         return count(text)
