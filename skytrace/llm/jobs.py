@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import canonical_turns, format_chat, parse_chat, trained_text
-from skytrace.llm.pieces import piece_functions
+from skytrace.llm.pieces import PieceFunctions
 from skytrace.llm.quality import fit_quality, quality_score
 from skytrace.llm.simhash import near_duplicates
 from skytrace.llm.token_counts import token_counter
@@ -29,13 +29,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, as digests of both."""
-    encode, decode = piece_functions(spark, tokenizer_file("piece_bpe_32k.model"))
-    encoded = table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    pieces = PieceFunctions(spark, tokenizer_file("piece_bpe_32k.model"))
+    coded = table(spark, folder, "documents").select("doc_id", pieces.round_trip(F.col("text")).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,10 @@ SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 
 #: Most units that a worker's cache holds at a time; bounds memory only.
-CACHE_ENTRIES = 900_000
+CACHE_ENTRIES = 400_000
+
+#: Texts that are encoded together and leave a worker together.
+BATCH_ROWS = 200
 
 #: Symbols from here on are characters outside the vocabulary.
 FOREIGN = 1 << 24
@@ -214,38 +218,50 @@ def _codec(key: str, sent) -> PieceCodec:
     return _codecs[key]
 
 
-def piece_functions(spark: SparkSession, model_path: str):
-    """(encode, decode): functions from a text column to ids (array of int), and back.
+def _flat(lists: list[bytes]) -> pa.Array:
+    """Arrow lists of the little-endian 32-bit integers in each item."""
+    ends = np.cumsum([0, *(len(x) // 4 for x in lists)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(lists), np.int32)))
+
+
+class PieceFunctions:
+    """Column functions of one SentencePiece BPE model, which is read here and sent to the workers.
 
-    ``model_path`` is a SentencePiece BPE model, read here and sent to the
-    workers. No begin or end ids are added. A null text has no ids, and null
-    ids give an empty text.
+    No begin or end ids are added. A null text has no ids, and null ids give an
+    empty text. Results leave the workers in small batches, so memory doesn't grow
+    with the number of rows in an Arrow batch.
     """
-    with open(model_path, "rb") as f:
-        model = f.read()
-    key = hashlib.sha256(model).hexdigest()
-    sent = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(key, sent)
-        ids = []
-        for k in range(0, len(texts), 200):
-            ids += codec.encode_all(texts[k : k + 200].to_pylist())
-        ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(key, sent)
-        return pa.array([codec.decode(x.as_py() or []) for x in ids], pa.string())
-
-    once = encode.asNondeterministic()  # Spark repeats a deterministic function for each use of its result
-
-    def encode_column(text: Column) -> Column:
-        return once(text)
-
-    def decode_column(ids: Column) -> Column:
-        return decode(ids)
-
-    return encode_column, decode_column
+
+    def __init__(self, spark: SparkSession, model_path: str):
+        with open(model_path, "rb") as f:
+            model = f.read()
+        self._key = hashlib.sha256(model).hexdigest()
+        self._sent = spark.sparkContext.broadcast(model)
+
+    def _apply(self, kind: str, work, column: Column) -> Column:
+        key, sent = self._key, self._sent
+
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for k in range(0, len(batch), BATCH_ROWS):
+                    yield work(_codec(key, sent), batch[k : k + BATCH_ROWS].to_pylist())
+
+        return F.arrow_udf(run, kind)(column)
+
+    def encode(self, text: Column) -> Column:
+        """Ids (array of int) of a text column."""
+        return self._apply("array<int>", lambda codec, texts: _flat(codec.encode_all(texts)), text)
+
+    def decode(self, ids: Column) -> Column:
+        """Text of a column of ids."""
+        return self._apply("string", lambda codec, ids: pa.array([codec.decode(x or []) for x in ids], pa.string()), ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Struct of ``ids`` and of the ``text`` that they decode to, in one pass."""
+
+        def work(codec: PieceCodec, texts: list[str | None]) -> pa.Array:
+            ids = codec.encode_all(texts)
+            back = [codec.decode(np.frombuffer(x, np.int32).tolist()) for x in ids]
+            return pa.StructArray.from_arrays([_flat(ids), pa.array(back, pa.string())], ["ids", "text"])
+
+        return self._apply("struct<ids:array<int>,text:string>", work, text)
