@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import canonical_turns, format_chat, parse_chat, trained_text
+from skytrace.llm.line_dedup import dedup_lines
+from skytrace.llm.nearest import nearest
+from skytrace.llm.packing import pack
 from skytrace.llm.pieces import PieceFunctions
 from skytrace.llm.quality import fit_quality, quality_score
 from skytrace.llm.simhash import near_duplicates
@@ -78,3 +81,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     net = fit_quality(labels.where(~held_out).select("doc_id", "quality").join(docs.select("doc_id", "text"), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, net, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest(vectors, vectors.where("id % 20 = 0"), k=20).withColumnRenamed("id", "vec_id")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of 4096 tokens, with a checksum of their ids."""
+    pieces = pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, length=4096)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without later copies of line runs of 50 words or more."""
+    cleaned = dedup_lines(table(spark, folder, "documents").select("doc_id", "text"), min_words=50)
+    return cleaned.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "removed_lines")
