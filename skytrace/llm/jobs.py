@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import canonical_turns, format_chat, parse_chat, trained_text
+from skytrace.llm.language_model import score_documents
 from skytrace.llm.line_dedup import dedup_lines
 from skytrace.llm.nearest import nearest
 from skytrace.llm.packing import pack
@@ -99,3 +100,11 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without later copies of line runs of 50 words or more."""
     cleaned = dedup_lines(table(spark, folder, "documents").select("doc_id", "text"), min_words=50)
     return cleaned.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "removed_lines")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them (``held_out``) isn't learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_documents(docs, docs.where(~held_out).select("text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
