@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import canonical_turns, format_chat, parse_chat, trained_text
+from skytrace.llm.embedding_dedup import near_duplicate_vectors
 from skytrace.llm.language_model import score_documents
 from skytrace.llm.line_dedup import dedup_lines
 from skytrace.llm.nearest import nearest
@@ -108,3 +109,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = score_documents(docs, docs.where(~held_out).select("text"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector among those of its label (cosine of 0.93 or more)."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return near_duplicate_vectors(vectors, cosine=0.93).withColumnRenamed("id", "vec_id")
