@@ -155,7 +155,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, shard_rows:
     spark = vectors.sparkSession
     count = classes.count()
     pivots = classes.orderBy(F.xxhash64("id")).limit(min(MOST_PIVOTS, count // (2 * shard_rows) + 1)).select("unit").collect()
-    centres = np.array([r.unit for r in pivots]).reshape(len(pivots), -1)
+    centres = np.array([r.unit for r in pivots] or [[0.0]])
 
     @F.arrow_udf("array<double>")
     def far(units: pa.Array) -> pa.Array:

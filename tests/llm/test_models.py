@@ -1,0 +1,139 @@
+"""Quality classifier, language model, nearest neighbours and packing."""
+
+import math
+import os
+import random
+from collections import Counter
+
+import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from skytrace.llm.language_model import ClassNetwork, score_documents
+from skytrace.llm.nearest import nearest
+from skytrace.llm.packing import pack
+from skytrace.llm.quality import ByteNetwork, fit_network, fit_quality, quality_score
+
+
+def sentence(rng, words=60):
+    return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(words))
+
+
+def test_quality_on_unseen_texts(spark):
+    rng = random.Random(7)
+    good = [sentence(rng, rng.randint(20, 300)) for _ in range(160)]
+    # Made-up junk: good text with a stretch of signs at any place.
+    bad = [(t := sentence(rng, 200))[: (k := rng.randint(0, len(t)))] + "$$ %% " * 60 + t[k:] for _ in range(160)]
+    rows = [(k, t, k % 2) for k, t in enumerate(x for pair in zip(bad, good) for x in pair)]
+    docs = spark.createDataFrame([*rows, (900, None, 1), (901, "", None)], "doc_id long, text string, quality int")
+    net = fit_quality(docs.where("doc_id < 200"))
+    got = {r.doc_id: r.p for r in docs.select("doc_id", quality_score(spark, net, F.col("text")).alias("p")).collect()}
+    unseen = [(got[k] >= 0.5) == bool(q) for k, _, q in rows if k >= 200]
+    assert np.mean(unseen) >= 0.95
+    assert got[900] == got[901] and 0 <= got[900] <= 1
+    assert 0 <= fit_quality(docs.where("doc_id < 0")).score(b"x") <= 1
+
+
+def test_quality_gradient_equals_differences():
+    text = bytes(random.Random(8).choices(b"abc ", k=700))
+    net = ByteNetwork.fresh(4, 3, seed=2)
+    _, grad = net.gradients(text, 1)
+    for w, g in zip(net.weights(), grad):
+        at = np.unravel_index(np.abs(g).argmax(), g.shape)
+        w[at] += (h := 1e-2)
+        up = net.gradients(text, 1)[0]
+        w[at] -= 2 * h
+        down = net.gradients(text, 1)[0]
+        w[at] += h
+        assert math.isclose((up - down) / (2 * h), g[at], rel_tol=0.1, abs_tol=1e-4)
+    assert fit_network([text], [1], epochs=3).score(text) > 0.5
+
+
+def test_recurrent_gradient_equals_differences():
+    rng = np.random.default_rng(9)
+    net = ClassNetwork(rng.standard_normal(sum(int(np.prod(s)) for s in ClassNetwork.SHAPES)) * 0.3)
+    before, target = rng.integers(0, 33, (6, 5)), rng.integers(0, 32, (6, 5))
+    real, state = np.ones((6, 5), bool), np.zeros((5, 16), np.float32)
+    grad, _ = net.gradient(before, target, real, state)
+
+    def loss():
+        return -float(net.class_logs(net.run(before, state)[0])[np.arange(30), target.ravel()].mean())
+
+    for at in np.argsort(-np.abs(grad))[:: len(grad) // 12]:
+        net.flat[at] += 1e-2
+        up = loss()
+        net.flat[at] -= 2e-2
+        down = loss()
+        net.flat[at] += 1e-2
+        assert abs((up - down) / 2e-2 - grad[at]) < 2e-3
+
+
+def test_language_model_beats_word_counts(spark):
+    rng = random.Random(10)
+    tongues = [[sentence(rng, 1) for _ in range(80)] for _ in range(3)]
+    docs = [(k, " ".join(rng.choices(tongues[k % 3], k=rng.randint(20, 200)))) for k in range(600)]
+    docs += [(900, None), (901, ""), (902, "never Seen\nbefore"), (902, "never Seen\nbefore")]
+    frame = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, row int")
+    got = score_documents(frame, frame.where("doc_id < 500")).collect()
+    counts = Counter(w for k, t in docs if k < 500 for w in [*t.lower().split(), None])
+    total, distinct = sum(counts.values()), len(counts)
+    texts = dict(docs)
+    for r in got:
+        words = [*(texts[r.doc_id] or "").lower().split(), None]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words), rel_tol=1e-9)
+        assert r.score < 0
+    unseen = [r for r in got if 500 <= r.doc_id < 900]
+    assert len(got) == len(docs) and np.mean([r.score > r.base_score for r in unseen]) > 0.95
+    assert score_documents(frame.where("false"), frame.where("false")).count() == 0
+
+
+def test_nearest_neighbours(spark):
+    rng = np.random.default_rng(11)
+    x = rng.standard_normal((700, 12)) * rng.uniform(0.5, 2, (700, 1))
+    x[300:400] = x[300]  # copies, whose ties go to the smaller id
+    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(7000, None), (7020, [0.0] * 12), (7040, [float("inf")] * 12)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    queries = [*range(0, 700, 20)]
+    dots = x[queries] @ x.T
+    dots[np.arange(len(queries)), queries] = -np.inf
+    for shard_rows in (8_192, 60):
+        found = {}
+        for r in nearest(vectors, vectors.where("id % 20 = 0"), k=20, shard_rows=shard_rows).collect():
+            found.setdefault(r.query_id, {})[r.rank] = (r.id, r.score)
+        assert sorted(found) == queries and all(sorted(f) == [*range(1, 21)] for f in found.values())
+        recall = []
+        for q, d in zip(queries, dots):
+            best = np.lexsort((np.arange(700), -np.round(d, 9)))[:20]
+            recall.append(len({i for i, _ in found[q].values()} & {*best.tolist()}) / 20)
+            assert all(math.isclose(s, d[i], rel_tol=1e-12) for i, s in found[q].values())
+        assert np.mean(recall) >= 0.9
+    few = nearest(vectors.where("id < 5"), vectors.where("id < 5")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in few} == {k: 4 for k in range(5)}
+    assert nearest(vectors.where("false"), vectors).count() == 0
+
+
+def test_packing_keeps_every_token_once(spark):
+    rng = random.Random(12)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = [None, "", "It's  A Test!\n<|endoftext|>é", sentence(rng, 9_000), *(sentence(rng, rng.randint(1, 400)) for _ in range(80))]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, shard string")
+    for shard_docs in (4_096, 20):
+        pieces = pack(docs, path, end_id=2, length=512, shard_docs=shard_docs).collect()
+        of, room = {}, {}
+        for p in pieces:
+            of.setdefault(p.doc_id, []).append(p)
+            room.setdefault(p.sequence_id, []).append((p.offset, p.length))
+        for k, t in enumerate(texts):
+            parts = sorted(of[k], key=lambda p: p.start)
+            ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in parts]).tolist()
+            assert ids == [*library.encode(t or "", add_special_tokens=False).ids, 2]
+            assert [p.start for p in parts] == np.cumsum([0, *(p.length for p in parts)])[:-1].tolist()
+            assert {p.doc_tokens for p in parts} == {len(ids)}
+        for spans in room.values():
+            spans.sort()
+            assert [a for a, _ in spans] == np.cumsum([0, *(n for _, n in spans)])[:-1].tolist() and sum(n for _, n in spans) <= 512
+        shards = {s >> 32 for s in room}
+        assert sum(sum(n for _, n in s) < 512 for s in room.values()) <= len(shards)
+    assert pack(docs.where("false"), path, end_id=2).count() == 0
