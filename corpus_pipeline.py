@@ -21,8 +21,8 @@ from skytrace.session import fresh_subdir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
-    labelled = table(spark, folder, "labels").select("doc_id", "quality").join(docs.select("doc_id", "text"), "doc_id")
-    return docs.where(quality_score(spark, fit_quality(labelled), F.col("text")) >= 0.5)
+    net = fit_quality(docs, table(spark, folder, "labels"))
+    return docs.where(quality_score(spark, net, F.col("text")) >= 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, by a network that never saw a third of the labels (``held_out``)."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    net = fit_quality(labels.where(~held_out).select("doc_id", "quality").join(docs.select("doc_id", "text"), "doc_id"))
+    net = fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(spark, net, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -122,15 +122,19 @@ def fit_network(texts: list[bytes], labels: list[int], epochs: int = 8, batch: i
     return net
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", key_col: str = "doc_id", per_class: int = 1500) -> ByteNetwork:
-    """A network fitted on at most ``per_class`` texts of each label, picked by a hash of their key.
+def fit_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality", key_col: str = "doc_id", per_class: int = 1500) -> ByteNetwork:
+    """A network fitted on at most ``per_class`` documents of each label, picked by a hash of their key.
 
-    Labels are 1 for good texts and 0 for bad ones; rows with another or no label
-    are ignored. Without any labelled row the network gives all texts about one half.
+    ``labels`` has the key and 1 for good documents or 0 for bad ones; rows with another or
+    no label are ignored. The picks are made among the labels, so no other text is moved.
+    Without any labelled document the network gives all texts about one half.
     """
-    rows = labelled.select(F.col(f"`{text_col}`").cast("binary").alias("text"), F.col(f"`{label_col}`").alias("label"), F.xxhash64(f"`{key_col}`").alias("at"))
-    picked = [rows.where(F.col("label") == k).orderBy("at", "text").limit(per_class).collect() for k in (0, 1)]
-    return fit_network([bytes(r.text or b"") for rs in picked for r in rs], [r.label for rs in picked for r in rs])
+    rows = labels.select(F.col(f"`{key_col}`").alias("key"), F.col(f"`{label_col}`").alias("label")).where("key IS NOT NULL")
+    each = [rows.where(F.col("label") == k).orderBy(F.xxhash64("key"), "key").limit(per_class) for k in (0, 1)]
+    texts = docs.select(F.col(f"`{key_col}`").alias("key"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    found = texts.join(F.broadcast(each[0].union(each[1])), "key").dropDuplicates(["key"]).collect()
+    found.sort(key=lambda r: r.key)
+    return fit_network([bytes(r.text or b"") for r in found], [r.label for r in found])
 
 
 def quality_score(spark: SparkSession, net: ByteNetwork, text: Column) -> Column:

@@ -26,12 +26,12 @@ def test_quality_on_unseen_texts(spark):
     bad = [(t := sentence(rng, 200))[: (k := rng.randint(0, len(t)))] + "$$ %% " * 60 + t[k:] for _ in range(160)]
     rows = [(k, t, k % 2) for k, t in enumerate(x for pair in zip(bad, good) for x in pair)]
     docs = spark.createDataFrame([*rows, (900, None, 1), (901, "", None)], "doc_id long, text string, quality int")
-    net = fit_quality(docs.where("doc_id < 200"))
+    net = fit_quality(docs, docs.where("doc_id < 200"))
     got = {r.doc_id: r.p for r in docs.select("doc_id", quality_score(spark, net, F.col("text")).alias("p")).collect()}
     unseen = [(got[k] >= 0.5) == bool(q) for k, _, q in rows if k >= 200]
     assert np.mean(unseen) >= 0.95
     assert got[900] == got[901] and 0 <= got[900] <= 1
-    assert 0 <= fit_quality(docs.where("doc_id < 0")).score(b"x") <= 1
+    assert 0 <= fit_quality(docs, docs.where("doc_id < 0")).score(b"x") <= 1
 
 
 def test_quality_gradient_equals_differences():
