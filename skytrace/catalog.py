@@ -2,7 +2,9 @@
 
 Each function takes ``(spark, folder)``, reads ``position_reports``,
 ``feed_files`` and ``aircraft_registry`` from ``<folder>/<name>.parquet`` and
-returns the job's result as a lazy DataFrame. Parameters are the standard
+returns the job's result as a DataFrame. Jobs of the feature chain write tables
+that they read more than once while that DataFrame is built, and the rest runs
+when it is used. Parameters are the standard
 ones of the feature job (min_rows 1000, sample_size 100, outlier factor 1.5)
 unless a function says otherwise.
 """
@@ -20,8 +22,11 @@ from skytrace.operators import blocks as B
 from skytrace.operators import enrich as E
 from skytrace.operators import feed as FD
 from skytrace.operators import insights as I
+from skytrace.operators import legs as L
 from skytrace.operators import outliers as O
+from skytrace.operators import registry_history
 from skytrace.operators import tracks as T
+from skytrace.operators import validation as V
 from skytrace.plans.features import FeatureRun, block_assignment as _block_assignment
 from skytrace.sources.tables import read_feed, read_registry_table, read_table, REPORTS, REGISTRY
 
@@ -61,11 +66,16 @@ def flight_features_dated_dedup(spark, folder) -> DataFrame:
     return feature_run(spark, folder, STANDARD.with_(dedup_on_date=True)).result
 
 
+def flight_features_undated(spark, folder) -> DataFrame:
+    """The job that also takes tracks without any date, timed by clock time alone."""
+    return feature_run(spark, folder, STANDARD.with_(undated_tracks=True)).result
+
+
 def run_summary(spark, folder) -> DataFrame:
     """Counters of one standard run: files, distinct aircraft, tracks, feature rows."""
     run = feature_run(spark, folder)
     files = run.files.agg(F.count(F.lit(1)))
-    ids = run.usable.agg(F.count_distinct("ID"))
+    ids = run.facts.agg(F.count(F.lit(1)))  # one row per aircraft
     tracks = run.facts.where("eligible").agg(F.count(F.lit(1)))
     rows = run.result.agg(F.count(F.lit(1)))
     # One row of four scalar subqueries, each a one-row aggregate.
@@ -84,6 +94,22 @@ def file_validation(spark, folder) -> DataFrame:
     return feature_run(spark, folder).status.select("src_file", "status", "data_lines", "has_date", "has_time", "landed_at")
 
 
+def quarantined_reports(spark, folder) -> DataFrame:
+    """Rows of the files that the job skips, unchanged, with the file's status."""
+    run = feature_run(spark, folder)
+    return V.quarantined_reports(run.reports, run.status)
+
+
+def flight_legs(spark, folder) -> DataFrame:
+    """Single flights of every aircraft, cut at silences of more than ten minutes."""
+    return L.flight_legs(feature_run(spark, folder).usable)
+
+
+def registry_changes(spark, folder) -> DataFrame:
+    """Registrations whose address or type changed between registry exports."""
+    return registry_history.registry_changes(read_table(spark, folder, "registry_snapshots"))
+
+
 def numeric_coercion(spark, folder) -> DataFrame:
     """The five measured fields of every report as doubles, unreadable as null."""
     r = read_table(spark, folder, REPORTS)
@@ -360,14 +386,14 @@ def approx_speed_quantiles_by_type(spark, folder) -> DataFrame:
 # Variants of the whole job ---------------------------------------------------------
 
 def flight_features_parallel(spark, folder, workers: int = 4) -> DataFrame:
-    """The job as a multi-worker run: the per-track stages run with ``workers``
-    parallel tasks, their per-block result is written once to the shared
+    """The job as a multi-worker run: the per-track stages run with at least
+    ``workers`` parallel tasks, their per-block result is written once to the shared
     folder, then joined, filtered and returned. Rows do not depend on ``workers``."""
-    from skytrace.plans.job import materialize_blocks, shuffle_partitions
+    from skytrace.plans.job import shuffle_partitions
 
     run = feature_run(spark, folder)
     with shuffle_partitions(spark, workers):
-        materialize_blocks(run)
+        run.block_stats
     return run.result
 
 
@@ -390,6 +416,14 @@ def aircraft_type_classifier(spark, folder) -> DataFrame:
     return classify_unmatched(run.enriched, run.registry)
 
 
+def track_type_consensus(spark, folder) -> DataFrame:
+    """One predicted type for each aircraft that the registry doesn't know."""
+    from skytrace.operators.models import type_consensus
+
+    run = feature_run(spark, folder)
+    return type_consensus(run.enriched, run.registry)
+
+
 def block_feature_clusters(spark, folder) -> DataFrame:
     """k-means behaviour clusters of the feature blocks."""
     from skytrace.operators.models import cluster_blocks

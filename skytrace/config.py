@@ -63,6 +63,8 @@ class FeatureConfig:
         position; "bridge" skips such reports and joins the remaining ones.
     undated_duration: "zero" gives a block with an unknown end time duration 0.0;
         "null" leaves it unknown, so the outlier filter removes it.
+    undated_tracks: also take tracks whose files all lack a Date column; their
+        reports are timed by the clock time alone, all on one date.
     height_m: height above the ellipsoid for the Earth-centred coordinates.
     """
 
@@ -73,6 +75,7 @@ class FeatureConfig:
     fill: str = "linear"
     distance: str = "strict"
     undated_duration: str = "zero"
+    undated_tracks: bool = False
     height_m: float = CRUISE_HEIGHT_M
 
     def __post_init__(self):

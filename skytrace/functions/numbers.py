@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # An optionally signed decimal number with optional fraction and exponent.
 # Spark's cast also accepts NaN, Infinity, 1d and 0x1p3, so the text is
 # checked before it is cast.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def coerce_numeric(c) -> Column:

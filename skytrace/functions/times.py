@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted forms: dates yyyy-MM-dd or MM/dd/yyyy, clock times HH:mm:ss with an
 # optional fraction of 1 to 6 digits.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def _col(c) -> Column:
@@ -42,8 +42,18 @@ def time_only_timestamp(time, base_date) -> Column:
     """
     t = _col(time)
     full = F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?$"),
+        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"),
         F.regexp_replace(t, "T", " "),
     )
     bare = F.when(t.rlike(CLOCK_TIME), F.concat(F.date_format(_col(base_date), "yyyy-MM-dd"), F.lit(" "), t))
     return F.coalesce(full, bare).try_cast("timestamp_ntz")
+
+
+def utc_naive(instant) -> Column:
+    """The UTC date-time (timestamp_ntz) of a timestamp, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def hour_of(ts) -> Column:
+    """A zone-less date-time cut to its hour, as text; it sorts as the time does."""
+    return F.substring(_col(ts).cast("string"), 1, 13)

@@ -43,20 +43,6 @@ def type_code_table(enriched: DataFrame) -> DataFrame:
     return firsts.select("icaoaircrafttype", F.row_number().over(w).cast("long").alias("type_code"), "blocks")
 
 
-def extend_type_codes(known: DataFrame | None, joined: DataFrame) -> DataFrame:
-    """A type dictionary covering ``joined``: existing codes stay, new types get
-    the next codes in first-appearance order. Used when features are kept up
-    to date batch by batch, so rows of untouched tracks keep their codes."""
-    fresh = type_code_table(joined).select("icaoaircrafttype", "type_code")
-    if known is None:
-        return fresh
-    new = fresh.join(known, "icaoaircrafttype", "left_anti")
-    base = F.coalesce(known.agg(F.max("type_code")).scalar(), F.lit(0))
-    w = Window.orderBy("type_code")
-    numbered = new.select("icaoaircrafttype", (base + F.row_number().over(w)).cast("long").alias("type_code"))
-    return known.select("icaoaircrafttype", "type_code").unionByName(numbered)
-
-
 def join_registry(features: DataFrame, registry: DataFrame) -> DataFrame:
     """The registry left join with the 'UNKNOWN' fills, without type codes."""
     reg = normalize_registry(registry).where(F.col("registration").isNotNull())

@@ -7,7 +7,7 @@ a key to one task, so one busy aircraft (a third of the feed, say) becomes a
 single straggler that may not fit on an executor.
 
 ``sequence_index`` splits each key into chunks whose order agrees with the
-requested order (a report file, a minute of time, a second of duration). It
+requested order (a report file, an hour of time, a second of duration). It
 numbers rows within each chunk, sums chunk sizes into offsets on a small
 per-chunk table, and joins the offsets back. The same per-chunk table carries
 the last (or first) non-null value of each chunk, so the nearest earlier or
@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrace.session import reuse
+from skytrace.session import store
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -60,10 +60,10 @@ def sequence_index(
     next_values: the same for the nearest strictly later row.
     weight: optional non-negative long column; the position is then the sum of
         the weights of all earlier rows (a cumulative count), not a row count.
-    keep: list collecting the checkpointed intermediate (see ``session.reuse``).
-    materialize: checkpoint the windowed rows, which both the chunk summary and
+    keep: list collecting the written intermediate's folder (see ``session.store``).
+    materialize: write the windowed rows, which both the chunk summary and
         the final join read; leave it off when ``df`` is cheap to recompute (a
-        scan or an aggregate of a checkpointed table).
+        scan or an aggregate of a stored table).
     """
     prev_values = dict(prev_values or {})
     next_values = dict(next_values or {})
@@ -78,7 +78,8 @@ def sequence_index(
     else:
         local = F.coalesce(F.sum(weight).over(w_local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         size = weight
-    base = df.withColumn("_local", local.cast("long")).withColumn("_size", size.cast("long"))
+    # Dealt by chunk, not by key: an upstream join may have left each key in one partition.
+    base = df.repartition(*group).withColumn("_local", local.cast("long")).withColumn("_size", size.cast("long"))
 
     # Values tagged with their local position; the same window is reused, so
     # these lags and leads share the sort of the position column.
@@ -97,7 +98,7 @@ def sequence_index(
         lagged.append(F.expr(f"lead(_tag_{name}) ignore nulls").over(w_local).alias(f"_in_next_{name}"))
     rows = base.select("*", *lagged) if lagged else base
     if materialize:
-        rows = reuse(rows, keep)
+        rows = store(rows, keep)
 
     # One row per chunk: its size and its last / first non-null values.
     aggs = [F.sum("_size").alias("_n")]
@@ -164,7 +165,7 @@ def exact_group_median(df: DataFrame, key: str, value: str, out: str = "median",
     repeated values cost nothing; the remaining distinct values are ranked in
     chunks of one unit of value (``floor(value)``) by ``sequence_index``. The
     counts are read twice, so ``df`` should be cheap to recompute (a scan or a
-    checkpointed table).
+    stored table).
     Returns one row per key that has a non-null value: ``key, out`` (and the
     count when ``count_out`` is given).
     """

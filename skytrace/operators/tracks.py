@@ -13,15 +13,20 @@ from skytrace.config import NUMERIC_FIELDS, TEXT_FIELDS, UNKNOWN
 from skytrace.functions.geo import ecef
 from skytrace.functions.numbers import coerce_numeric
 from skytrace.functions.text import is_missing
-from skytrace.functions.times import report_timestamp
+from skytrace.functions.times import hour_of, report_timestamp
 from skytrace.operators.ordered import sequence_index
 
 
-def track_facts(deduped: DataFrame, min_rows: int) -> DataFrame:
+#: The day on which tracks without any date are placed.
+UNDATED_DAY = "1970-01-01"
+
+
+def track_facts(deduped: DataFrame, min_rows: int, undated: bool = False) -> DataFrame:
     """One row per aircraft: raw and kept row counts, header facts, eligibility,
     and the first known Tail and Metar in arrival order.
 
-    A plain aggregate with map-side combining; a busy aircraft costs one
+    With ``undated`` a track needs no file with a Date column. A plain aggregate
+    with map-side combining; a busy aircraft costs one
     partial row per task.
     """
     firsts = [
@@ -37,7 +42,7 @@ def track_facts(deduped: DataFrame, min_rows: int) -> DataFrame:
         *firsts,
     )
     facts = facts.withColumn(
-        "eligible", F.col("has_date") & F.col("has_time") & (F.col("kept_rows") >= F.lit(min_rows))
+        "eligible", (F.col("has_date") | F.lit(undated)) & F.col("has_time") & (F.col("kept_rows") >= F.lit(min_rows))
     )
     return facts.select(
         "ID",
@@ -51,8 +56,9 @@ def track_facts(deduped: DataFrame, min_rows: int) -> DataFrame:
 
 
 def eligible_rows(deduped: DataFrame, facts: DataFrame) -> DataFrame:
-    """Deduplicated rows of eligible tracks, with the tracks' first texts."""
-    keep = facts.where("eligible").select("ID", *[c for c in facts.columns if c.startswith("first_")])
+    """Deduplicated rows of eligible tracks, with the tracks' first texts and
+    whether any of their files has a Date column (``_dated``)."""
+    keep = facts.where("eligible").select("ID", F.col("has_date").alias("_dated"), *[c for c in facts.columns if c.startswith("first_")])
     return deduped.join(keep, "ID", "inner")
 
 
@@ -119,16 +125,19 @@ def time_order(rows: DataFrame, ts: Column | None = None, with_neighbours: bool
                keep: list | None = None) -> DataFrame:
     """Number each track's rows from 0 by timestamp (nulls last, ties by arrival).
 
-    Rows are chunked by minute of their timestamp (rows without one by report
+    Rows are chunked by hour of their timestamp (rows without one by report
     file) for ``sequence_index``. With ``with_neighbours`` the previous row
     (``_prev_row``: ts, Heading, X, Y, Z) and the previous row having both X and
     Y (``_prev_xy``) are attached, each as ``struct(i, v)`` with ``i`` its pos.
     """
-    ts = ts if ts is not None else report_timestamp("Date", "Time")
+    if ts is None:
+        ts = report_timestamp("Date", "Time")
+        if "_dated" in rows.columns:
+            ts = F.when(F.col("_dated"), ts).otherwise(report_timestamp(F.lit(UNDATED_DAY), "Time"))
     base = rows.withColumn("ts", ts).withColumns(
         {
             "_ck_null": F.col("ts").isNull(),
-            "_ck_minute": F.date_trunc("MINUTE", F.col("ts")).cast("timestamp_ntz"),
+            "_ck_hour": hour_of("ts"),
             "_ck_file": F.when(F.col("ts").isNull(), F.col("src_file")),
         }
     )
@@ -141,10 +150,10 @@ def time_order(rows: DataFrame, ts: Column | None = None, with_neighbours: bool
     ordered = sequence_index(
         base,
         keys=["ID"],
-        chunks=["_ck_null", "_ck_minute", "_ck_file"],
+        chunks=["_ck_null", "_ck_hour", "_ck_file"],
         order=[F.col("ts").asc_nulls_last(), F.col("src_file"), F.col("line_no")],
         index_col="pos",
         prev_values=prev,
         keep=keep,
     )
-    return ordered.drop("_ck_null", "_ck_minute", "_ck_file")
+    return ordered.drop("_ck_null", "_ck_hour", "_ck_file")

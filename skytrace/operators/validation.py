@@ -1,7 +1,8 @@
 """File-level checks of the landed feed, and the usable report rows.
 
-A file is skipped by the feature job when it is empty, when its header lacks
-an ``ID`` column, or when any of its lines has more fields than its header.
+A file is skipped by the feature job when it is empty, when it could not be read to
+its end, when its header lacks an ``ID`` column, or when any of its lines has more
+fields than its header.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ def header_has(header, name: str) -> Column:
 def file_status(files: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per landed file with its status and header facts.
 
-    status: 'empty' (zero bytes or no header), 'no_id' (header lacks ID),
+    status: 'empty' (zero bytes or no header), 'incomplete' (fewer bytes read than
+    the file has; only if ``files`` has ``read_bytes``), 'no_id' (header lacks ID),
     'malformed' (a line with fields beyond the header) or 'ok'. Header-only
     files are 'ok'. The per-file line facts come from one aggregate over the
     reports that reads only ``src_file`` and ``overflow``.
@@ -30,8 +32,13 @@ def file_status(files: DataFrame, reports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("data_lines"),
         F.max(F.col("overflow").isNotNull()).alias("_long_line"),
     )
+    cut = F.lit(False)
+    if "read_bytes" in files.columns:
+        # The last line may have no line end, and a byte order mark (3 bytes) is no part of the text.
+        cut = (F.col("size_bytes") > 0) & ~(F.col("size_bytes") - F.col("read_bytes")).isin(-1, 0, 2, 3)
     status = (
-        F.when((F.col("size_bytes") == 0) | F.col("header").isNull(), F.lit("empty"))
+        F.when(cut, F.lit("incomplete"))
+        .when((F.col("size_bytes") == 0) | F.col("header").isNull(), F.lit("empty"))
         .when(~header_has("header", "ID"), F.lit("no_id"))
         .when(F.coalesce(F.col("_long_line"), F.lit(False)), F.lit("malformed"))
         .otherwise(F.lit("ok"))
@@ -54,6 +61,11 @@ def usable_reports(reports: DataFrame, status: DataFrame, with_file_columns=("ha
 
 
 def quarantined_reports(reports: DataFrame, status: DataFrame) -> DataFrame:
-    """Report rows of files that are not 'ok', with the file's status as reason."""
-    bad = status.where(F.col("status") != "ok").select("src_file", F.col("status").alias("reason"))
-    return reports.join(bad, "src_file", "inner")
+    """Report rows of files that are not 'ok', unchanged, with the file's status.
+
+    A faulty file is quarantined whole. Rows of a file without a status are kept
+    here too, so every row is either quarantined or in a file that is 'ok'.
+    """
+    rows = reports.join(status.select("src_file", "status"), "src_file", "left")
+    columns = [c for c in reports.columns if c not in ("src_file", "line_no")]
+    return rows.where(~F.col("status").eqNullSafe("ok")).select("src_file", "line_no", "status", *columns)

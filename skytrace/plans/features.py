@@ -24,7 +24,7 @@ from skytrace.operators import outliers as O
 from skytrace.operators import tracks as T
 from skytrace.operators.dedup import dedup_reports
 from skytrace.operators.validation import file_status, usable_reports
-from skytrace.session import reuse
+from skytrace.session import store
 
 # Fields no block feature uses. A lean run drops them right after the scan, so
 # the long weather text never travels through the shuffles.
@@ -54,15 +54,15 @@ class FeatureRun:
         self.registry = registry
         self.config = config
         self.lean = lean
-        # Checkpointed intermediates of this run (see ``session.reuse``).
-        self.kept: list[DataFrame] = []
+        # Folders of this run's written intermediates (see ``session.store``).
+        self.kept: list[str] = []
 
     @classmethod
     def from_usable(cls, usable: DataFrame, registry: DataFrame | None = None,
-                    config: FeatureConfig = FeatureConfig()) -> "FeatureRun":
+                    config: FeatureConfig = FeatureConfig(), lean: bool = False) -> "FeatureRun":
         """Start from rows already known to be usable (with per-row ``has_date``
         and ``has_time`` facts of their files), such as an ingested reports table."""
-        run = cls(usable, None, registry, config)
+        run = cls(usable, None, registry, config, lean)
         run.__dict__["usable"] = usable
         return run
 
@@ -79,11 +79,11 @@ class FeatureRun:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return reuse(dedup_reports(self.usable, on_date=self.config.dedup_on_date), self.kept)
+        return store(dedup_reports(self.usable, on_date=self.config.dedup_on_date), self.kept)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return T.track_facts(self.deduped, self.config.min_rows)
+        return T.track_facts(self.deduped, self.config.min_rows, self.config.undated_tracks)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -112,7 +112,7 @@ class FeatureRun:
     def block_stats(self) -> DataFrame:
         """Per-block aggregate, one-row blocks included (see ``block_rows``)."""
         blocked = B.assign_blocks(self.clean_with_neighbours, self.config.sample_size)
-        return reuse(B.block_aggregate(blocked), self.kept)
+        return store(B.block_aggregate(blocked), self.kept)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -123,7 +123,7 @@ class FeatureRun:
     def enriched(self) -> DataFrame:
         if self.registry is None:
             return E.enrich_without_registry(self.features)
-        return reuse(E.enrich_registry(self.features, self.registry), self.kept)
+        return store(E.enrich_registry(self.features, self.registry), self.kept)
 
     @cached_property
     def result(self) -> DataFrame:

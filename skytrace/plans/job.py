@@ -6,15 +6,16 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.config import FeatureConfig
+from skytrace.operators.validation import quarantined_reports
 from skytrace.plans.features import FeatureRun
-from skytrace.session import shared_dir
+from skytrace.session import discard
 from skytrace.sources.csv_tree import read_report_tree
 from skytrace.sources.registry import read_registry_csv
-from skytrace.sources.sinks import read_by_day, read_features_csv, write_by_day, write_features_csv
+from skytrace.sources.sinks import read_by_day, write_by_day, write_features_csv
 
 
 @dataclass(frozen=True)
@@ -39,67 +40,60 @@ class RunSummary:
 
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None):
-    """Temporarily run shuffles with ``n`` partitions (the job's worker count)."""
-    if not n:
-        yield
-        return
+    """Temporarily run shuffles with at least ``n`` partitions (the job's worker count)."""
     key = "spark.sql.shuffle.partitions"
     old = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
+    spark.conf.set(key, str(max(int(old), int(n or 0))))
     try:
         yield
     finally:
         spark.conf.set(key, old)
 
 
-def materialize_blocks(run: FeatureRun) -> DataFrame:
-    """Write the per-block aggregate (one row per block, about 1/sample_size of
-    the points) to the shared checkpoint folder and use it for everything
-    downstream, so counters and features do not recompute the point pipeline."""
-    shared_dir(run.reports.sparkSession)
-    stats = run.block_stats.checkpoint(eager=True)
-    run.__dict__["block_stats"] = stats
-    for name in ("features", "enriched", "result"):
-        run.__dict__.pop(name, None)
-    return stats
-
-
 def run_feature_job(
     spark: SparkSession,
     input_root: str,
     output_path: str,
     registry_path: str | None = None,
-    min_rows: int = 1000,
-    sample_size: int = 100,
+    min_rows: int | None = None,
+    sample_size: int | None = None,
     config: FeatureConfig | None = None,
     workers: int | None = None,
     count_tracks_with_blocks: bool = False,
+    quarantine_path: str | None = None,
 ) -> RunSummary:
     """Run the whole job over a tree of report CSV files.
 
     Reads every ``*.csv`` under ``input_root`` with its own header, skips empty
-    files, files without an ID column and files with a malformed line, builds
-    the features, joins the registry CSV at ``registry_path`` (or adds
-    placeholders without one), filters outliers and writes CSV with a header
-    to ``output_path``, replacing it. ``workers`` sets the number of shuffle
-    partitions (parallel tasks) of the run; results do not depend on it.
+    files, files that could not be read to their end, files without an ID column
+    and files with a malformed line, builds the features, joins the registry CSV at
+    ``registry_path`` (or adds placeholders without one), filters outliers and
+    writes CSV with a header to ``output_path``, replacing it. ``min_rows`` and
+    ``sample_size`` override the config's when given. With ``quarantine_path`` the
+    rows of skipped files are written there as Parquet with file and status,
+    replacing it. ``workers`` is the least number of shuffle partitions (parallel
+    tasks) of the run; results do not depend on it.
     """
-    cfg = (config or FeatureConfig()).with_(min_rows=min_rows, sample_size=sample_size)
+    sizes = {"min_rows": min_rows, "sample_size": sample_size}
+    cfg = (config or FeatureConfig()).with_(**{k: v for k, v in sizes.items() if v is not None})
     with shuffle_partitions(spark, workers):
-        reports, files = read_report_tree(spark, input_root)
+        kept: list[str] = []
+        reports, files = read_report_tree(spark, input_root, kept)
         registry = read_registry_csv(spark, registry_path) if registry_path else None
-        run = FeatureRun(reports, files, registry, cfg)
-        stats = materialize_blocks(run)
-        result = run.result
-        write_features_csv(result, output_path)
-        written = read_features_csv(spark, output_path, result.schema).count()
-        tracks = stats.where(F.col("block_rows") >= 2) if count_tracks_with_blocks else stats
-        return RunSummary(
+        run = FeatureRun(reports, files, registry, cfg, lean=True)
+        if quarantine_path:
+            quarantined_reports(reports, run.status).write.mode("overwrite").parquet(quarantine_path)
+        written = Observation()
+        write_features_csv(run.result.observe(written, F.count(F.lit(1)).alias("rows")), output_path)
+        tracks = run.block_stats.where(F.col("block_rows") >= 2) if count_tracks_with_blocks else run.block_stats
+        summary = RunSummary(
             files_processed=files.count(),
-            distinct_ids=run.usable.select("ID").distinct().count(),
+            distinct_ids=run.facts.count(),
             processed_aircraft=tracks.select("ID").distinct().count(),
-            extracted_features=written,
+            extracted_features=written.get["rows"],
         )
+        discard(spark, kept + run.kept)
+        return summary
 
 
 def export_features_by_day(features: DataFrame, path: str) -> DataFrame:

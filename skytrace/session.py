@@ -3,6 +3,7 @@ written intermediates."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,13 +39,16 @@ def build_session(master: str = "local[*]", app: str = "skytrace", shuffle_parti
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
-    Read from ``spark.checkpoint.dir``; when the session has none (a local run
-    or a test), a fresh local folder is made and registered.
+    Read from ``spark.checkpoint.dir``. When a local session has none, a fresh
+    local folder is made and registered. On a cluster a missing setting is an
+    error, because executors can't see each other's local folders.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if not d:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             d = tempfile.mkdtemp(prefix="skytrace-ckpt-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir()
@@ -57,6 +61,31 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Write a table that is read more than once to the shared folder as Parquet,
+    and return it read back.
+
+    Every reader then takes only the columns it needs, and a lost executor costs
+    a re-read. The files are deleted when the driver's JVM ends, or earlier by
+    ``discard`` with the ``keep`` list that this call appends their folder to.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(spark, "stored")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    if keep is not None:
+        keep.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, kept: list[str]) -> None:
+    """Delete tables that ``store`` wrote, once nothing reads them any more."""
+    while kept:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(kept.pop())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_path(path: str) -> str:
     """The local file-system path of a ``file:`` URI (other paths unchanged)."""
     if path.startswith("file:"):
@@ -67,19 +96,13 @@ def local_path(path: str) -> str:
     return path
 
 
-def reuse(df: DataFrame, keep: list | None = None) -> DataFrame:
-    """Checkpoint a DataFrame that a plan reads in two branches (a table and a
-    summary of itself joined back, say) into the shared checkpoint folder.
+def reuse(df: DataFrame) -> DataFrame:
+    """Checkpoint a narrow table that a plan reads in two branches, or that an
+    iteration replaces, into the shared checkpoint folder.
 
-    Without it each branch is pruned differently, so Spark cannot share the
-    exchange and recomputes the whole upstream once per branch, which doubles
-    at every such step. The eager checkpoint computes the table once and cuts
-    the lineage: both branches read the written copy, and a lost executor costs
-    a re-read, not a recomputation of the chain. The checkpointed frame is
-    appended to ``keep`` when given.
+    Rows keep their partitions and order, and Spark deletes the files once the
+    table is unreachable if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is
+    on. Wide tables are better kept with ``store``.
     """
     shared_dir(df.sparkSession)
-    out = df.checkpoint(eager=True)
-    if keep is not None:
-        keep.append(out)
-    return out
+    return df.checkpoint(eager=True)

@@ -18,21 +18,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, keys=("src_file", "line_no")) -> DataFrame:
-    """Spread a report table that arrives in fewer splits than the cluster has
-    cores (one file with a single row group, say) over all cores.
-
-    Rows are hash-partitioned on their unique key, which is deterministic
-    (a retried task sends every row to the same place) and even. A feed of
-    many files already arrives in many splits and is returned unchanged, so on
-    a large input this adds nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def read_feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(reports, files) of a feed stored as tables."""
     return read_table(spark, folder, REPORTS), read_table(spark, folder, FILES)

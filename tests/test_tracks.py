@@ -203,13 +203,3 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in other.collect())
     assert a == b and len(a) == 15
     assert all(0 <= r.mean_changeofheading <= 180 for r in base.collect())
-
-
-def test_type_dictionary_keeps_codes_and_appends_new_types(spark):
-    known = spark.createDataFrame([("L2J", 1), ("L1P", 2)], "icaoaircrafttype string, type_code bigint")
-    joined = spark.createDataFrame([("A", 0, "B738"), ("A", 1, "L2J"), ("B", 0, "A320"), ("B", 1, "B738")],
-                                   "ID string, sample_index bigint, icaoaircrafttype string")
-    codes = {r.icaoaircrafttype: r.type_code for r in E.extend_type_codes(known, joined).collect()}
-    assert codes == {"L2J": 1, "L1P": 2, "B738": 3, "A320": 4}
-    fresh = {r.icaoaircrafttype: r.type_code for r in E.extend_type_codes(None, joined).collect()}
-    assert fresh == {"B738": 1, "L2J": 2, "A320": 3}
