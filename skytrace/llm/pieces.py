@@ -4,7 +4,8 @@ Encoding cuts a text into units that begin with white space, because no piece
 of such a vocabulary reaches from a word into the space after it. Units that a
 worker has not met before are encoded together: their characters lie in one flat
 symbol array, and each round finds every unit's best pair, merges it at its
-leftmost places and closes the gaps, until no pair is left in the vocabulary.
+leftmost places and closes the gaps, until no pair is left in the vocabulary
+(see ``merges``).
 Ids and decoded texts equal those of the ``sentencepiece`` library.
 """
 
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.llm.merges import MergeTable, cut
+
 SPACE = "▁"
-NO_PAIR = np.iinfo(np.int32).max
 
 #: Most units that a worker's cache holds at a time; bounds memory only.
 CACHE_ENTRIES = 400_000
@@ -59,7 +61,7 @@ class PieceCodec:
         self.cache: dict[str, bytes] = {}
 
     def _pairs(self, sp, pieces: list[str], normal: list[int]) -> None:
-        """Symbols of characters, and for each pair of symbols that makes a piece its rank and that piece."""
+        """Symbols of characters, and the pairs of symbols that make a piece."""
         symbol = {pieces[i]: i for i in normal}
         for c in {c for i in normal for c in pieces[i]}:
             symbol.setdefault(c, len(pieces) + len(symbol))
@@ -70,19 +72,10 @@ class PieceCodec:
         self.symbol_char = {s: ord(p) for p, s in symbol.items() if s >= len(pieces)}
         scores = sorted({sp.get_score(i) for i in normal}, reverse=True)
         rank = {s: k for k, s in enumerate(scores)}
-        found = sorted(
-            (symbol[p[:k]] << 32 | symbol[p[k:]], rank[sp.get_score(i)], i)
+        self.merges = MergeTable(
+            (symbol[p[:k]], symbol[p[k:]], rank[sp.get_score(i)], i)
             for i in normal for p in [pieces[i]] for k in range(1, len(p)) if p[:k] in symbol and p[k:] in symbol
         )
-        self.pair_keys, self.pair_rank, self.pair_piece = (np.array(x, d) for x, d in zip(zip(*found), (np.int64, np.int32, np.int32)))
-        # A rank may be merged at several places of a unit at once, unless pieces share it or
-        # a merge can make a pair that goes before the remaining places.
-        best = np.full(max(symbol.values()) + 1, NO_PAIR, np.int64)
-        np.minimum.at(best, self.pair_keys >> 32, self.pair_rank)
-        np.minimum.at(best, self.pair_keys & 0xFFFFFFFF, self.pair_rank)
-        piece_rank = np.array([rank[sp.get_score(i)] for i in normal])
-        self.one_by_one = np.bincount(piece_rank, minlength=len(scores)) > 1
-        self.one_by_one[piece_rank[best[normal] <= piece_rank]] = True
 
     def _decoder(self, sp, pieces: list[str]) -> None:
         self.surface = [
@@ -94,56 +87,10 @@ class PieceCodec:
         self.leads = [p.startswith(SPACE) for p in pieces]
         self.control = {i for i in range(len(pieces)) if sp.is_control(i)}
 
-    def _lookup(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of each pair (NO_PAIR if it makes no piece) and its place in the pair table."""
-        keys = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_rank[at], NO_PAIR), at
-
     def encode_units(self, units: list[str]) -> list[bytes]:
-        """Ids of each unit as little-endian 32-bit integers, by merge rounds over all of them together."""
-        out = [b""] * len(units)
-        size = np.array([len(u) for u in units])
-        symbols = self.char_symbol[np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)]
-        owner = np.arange(len(units))
-        last = np.zeros(len(symbols), bool)
-        last[np.cumsum(size) - 1] = True
-        rank, at = self._lookup(symbols, np.append(symbols[1:], 0))
-        rank[last] = NO_PAIR
-        while len(owner):
-            starts = np.cumsum(size) - size
-            best = np.minimum.reduceat(rank, starts)
-            done = best == NO_PAIR
-            if done.any():
-                stay = np.repeat(~done, size)
-                self._finish(symbols[~stay], size[done], owner[done].tolist(), out)
-                symbols, rank, at, last = symbols[stay], rank[stay], at[stay], last[stay]
-                owner, size, best = owner[~done], size[~done], best[~done]
-                if not len(owner):
-                    break
-            unit = np.repeat(np.arange(len(owner)), size)
-            hits = np.flatnonzero(rank == best[unit])
-            # Leftmost places first: of touching places every second one, and only the first where order matters.
-            fresh = np.append(True, hits[1:] != hits[:-1] + 1)
-            run = np.maximum.accumulate(np.where(fresh, np.arange(len(hits)), 0))
-            first = np.append(True, unit[hits[1:]] != unit[hits[:-1]])
-            hits = hits[np.where(self.one_by_one[best[unit[hits]]], first, (np.arange(len(hits)) - run) % 2 == 0)]
-            symbols[hits] = self.pair_piece[at[hits]]
-            last[hits] = last[hits + 1]
-            keep = np.ones(len(symbols), bool)
-            keep[hits + 1] = False
-            size = size - np.bincount(unit[hits], minlength=len(owner))
-            hits = hits - np.arange(len(hits))
-            symbols, rank, at, last = symbols[keep], rank[keep], at[keep], last[keep]
-            changed = np.zeros(len(symbols), bool)
-            changed[hits] = changed[np.maximum(hits - 1, 0)] = True
-            touched = np.flatnonzero(changed)
-            rank[touched], at[touched] = self._lookup(symbols[touched], symbols[np.minimum(touched + 1, len(symbols) - 1)])
-            rank[last] = NO_PAIR
-        return out
-
-    def _finish(self, symbols: np.ndarray, size: np.ndarray, owner: list[int], out: list[bytes]) -> None:
-        """Write merged units to ``out``; characters outside the vocabulary become their bytes."""
+        """Ids of each unit as little-endian 32-bit integers; characters outside the vocabulary become their bytes."""
+        text = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols, size = self.merges.merge(self.char_symbol[text], np.array([len(u) for u in units]))
         foreign = np.flatnonzero(symbols >= len(self.surface))
         if len(foreign):
             ids = {s: self._foreign_ids(s) for s in set(symbols[foreign].tolist())}
@@ -153,11 +100,8 @@ class PieceCodec:
             at = np.cumsum(count) - count
             for k in foreign:
                 spread[at[k] : at[k] + count[k]] = ids[int(symbols[k])]
-            size = np.add.reduceat(count, np.cumsum(size) - size)
-            symbols = spread
-        data, end = symbols.tobytes(), (np.cumsum(size) * 4).tolist()
-        for o, a, b in zip(owner, [0, *end], end):
-            out[o] = data[a:b]
+            symbols, size = spread, np.add.reduceat(count, np.cumsum(size) - size)
+        return cut(symbols, size)
 
     def _foreign_ids(self, symbol: int) -> list[int]:
         if not self.has_bytes:
