@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 
 from skytrace.session import reuse
 
-#: Indexed vectors that a task holds at a time.
-SHARD_ROWS = 8_192
+#: Indexed vectors that a task holds at a time. Each shard answers a query with its k best
+#: rows, so fewer, larger shards leave less to merge.
+SHARD_ROWS = 32_768
+
+#: Queries that are compared with a shard at once.
+QUERY_ROWS = 64
 
 FOUND = "query_id long, id long, score double"
 
@@ -120,8 +124,8 @@ def _match(k: int):
                 rows, ids, cells = (np.concatenate(x) for x in zip(*held))
                 held = [(rows, ids, cells)]
                 known, place = np.unique(cells, return_inverse=True)
-                for c in range(0, b - a, 256):
-                    block = some.slice(c, 256)
+                for c in range(0, b - a, QUERY_ROWS):
+                    block = some.slice(c, QUERY_ROWS)
                     visited = np.zeros((len(block), len(known)), bool)
                     for i, v in enumerate(block["cells"].to_pylist()):
                         visited[i] = np.isin(known, v) if v else True
