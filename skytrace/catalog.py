@@ -424,6 +424,13 @@ def track_type_consensus(spark, folder) -> DataFrame:
     return type_consensus(run.enriched, run.registry)
 
 
+def type_classifier_evaluation(spark, folder) -> DataFrame:
+    """Precision and recall of the aircraft type model per type, on unseen aircraft."""
+    from skytrace.operators.models import evaluate_types
+
+    return evaluate_types(feature_run(spark, folder).enriched)
+
+
 def block_feature_clusters(spark, folder) -> DataFrame:
     """k-means behaviour clusters of the feature blocks."""
     from skytrace.operators.models import cluster_blocks
