@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.llm.components import connected_components
-from skytrace.llm.nearest import _matrix, usable
-from skytrace.llm.simhash import _forest
+from skytrace.llm.nearest import matrix, usable
+from skytrace.llm.simhash import spanning_links
 from skytrace.session import reuse
 
 #: Members of a cell that a task holds at a time; cells with more are dealt over several shards.
@@ -100,7 +100,7 @@ def _link(cosine: float):
             known, at = np.unique(ids, return_inverse=True)
             for i, s in zip(known.tolist(), np.bincount(at, n).astype(int).tolist()):
                 count[i] = count.get(i, 0) + s
-        forest = list(_forest(ids_a[a].tolist(), ids_b[b].tolist()))
+        forest = list(spanning_links(ids_a[a].tolist(), ids_b[b].tolist()))
         rows = [*((i, s, None) for i, s in count.items()), *((x, 0, y) for x, y in forest)]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["id", "links", "joined"])
 
@@ -115,7 +115,7 @@ def _link(cosine: float):
                     continue
                 if tuple(keys[a, :3]) != shard:
                     shard, members, tree = tuple(keys[a, :3]), [], None
-                now = _matrix(some["unit"]), some["id"].to_numpy(), some["n"].to_numpy()
+                now = matrix(some["unit"]), some["id"].to_numpy(), some["n"].to_numpy()
                 if not keys[a, 3]:
                     # A shard's members may come in several batches; each meets those before it.
                     own = CoverTree(now[0])
@@ -159,7 +159,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, shard_rows:
 
     @F.arrow_udf("array<double>")
     def far(units: pa.Array) -> pa.Array:
-        return pa.array(list(distance(_matrix(units), centres)), pa.list_(pa.float64()))
+        return pa.array(list(distance(matrix(units), centres)), pa.list_(pa.float64()))
 
     placed = classes.select("label", "id", "n", "unit", far("unit").alias("far"))
     placed = reuse(placed.withColumn("cell", (F.array_position("far", F.array_min("far")) - 1).cast("long")))

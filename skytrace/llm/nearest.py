@@ -83,7 +83,8 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column) -> np.ndarray:
+def matrix(column) -> np.ndarray:
+    """An Arrow column of equally long lists as rows of a matrix."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
@@ -117,7 +118,7 @@ def _match(k: int):
                 if key != shard:
                     shard, held = key, []
                 if not keys[a, 3]:
-                    held.append((_matrix(some["vector"]), some["id"].to_numpy(), _matrix(some["cells"])[:, 0]))
+                    held.append((matrix(some["vector"]), some["id"].to_numpy(), matrix(some["cells"])[:, 0]))
                     continue
                 if not held:
                     continue
@@ -129,7 +130,7 @@ def _match(k: int):
                     visited = np.zeros((len(block), len(known)), bool)
                     for i, v in enumerate(block["cells"].to_pylist()):
                         visited[i] = np.isin(known, v) if v else True
-                    yield _best(_matrix(block["vector"]), block["id"].to_numpy(), rows, ids, visited[:, place], k)
+                    yield _best(matrix(block["vector"]), block["id"].to_numpy(), rows, ids, visited[:, place], k)
 
     return run
 
@@ -154,11 +155,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, hashing: HashTa
 
     @F.arrow_udf("array<long>")
     def cells(v: pa.Array) -> pa.Array:
-        return pa.array(list(hashing.cells(_matrix(v), longest)), pa.list_(pa.int64()))
+        return pa.array(list(hashing.cells(matrix(v), longest)), pa.list_(pa.int64()))
 
     @F.arrow_udf("array<array<long>>")
     def visits(v: pa.Array) -> pa.Array:
-        return pa.array(hashing.visits(_matrix(v), longest).tolist(), pa.list_(pa.list_(pa.int64())))
+        return pa.array(hashing.visits(matrix(v), longest).tolist(), pa.list_(pa.list_(pa.int64())))
 
     parts = count // shard_rows + 1
     part = F.pmod(F.xxhash64("cell"), F.lit(parts)).alias("part")

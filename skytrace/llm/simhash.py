@@ -77,7 +77,7 @@ def _near(x: np.ndarray, start: np.ndarray, masks: np.ndarray, max_bits: int) ->
     return passed
 
 
-def _forest(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
+def spanning_links(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
     """The links that join what earlier links have not joined yet."""
     top: dict[int, int] = {}
 
@@ -110,7 +110,7 @@ def _link_buckets(max_bits: int):
                     break
                 hit = at[_near(bits[at] ^ bits[at + step], start[at], masks, max_bits)]
                 if len(hit):
-                    found = list(_forest(first[hit].tolist(), first[hit + step].tolist()))
+                    found = list(spanning_links(first[hit].tolist(), first[hit + step].tolist()))
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
 
     return link
