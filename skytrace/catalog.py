@@ -56,7 +56,7 @@ def flight_features_no_registry(spark, folder) -> DataFrame:
 
 
 def flight_features_lenient(spark, folder) -> DataFrame:
-    """The job under the accelerated variant's rules (carry-forward filling,
+    """The job under lenient rules (carry-forward filling,
     bridged distances, undated blocks dropped)."""
     return feature_run(spark, folder, LENIENT).result
 

@@ -94,6 +94,6 @@ class FeatureConfig:
         return replace(self, **changes)
 
 
-# The accelerated variant's rules: carry-forward filling, bridged distances and
+# Lenient rules: carry-forward filling, bridged distances and
 # undated blocks left without a duration.
 LENIENT = FeatureConfig(fill="ffill", distance="bridge", undated_duration="null")
