@@ -119,3 +119,29 @@ TAIL_CHANGES_SQL = _chain(FILE_STATUS_CTE, _dedup_cte(False)) + (
 )
 
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["MISSING_LIST", "NUMBER_RE"]
+
+QUARANTINED_REPORTS_SQL = _chain(FILE_STATUS_CTE) + (
+    " SELECT r.src_file, r.line_no, s.status, r.ID, r.Date, r.Time, r.Altitude, r.Speed, r.Heading, r.Lat, r.Lon,"
+    " r.Tail, r.Metar, r.overflow FROM position_reports r LEFT JOIN file_status s USING (src_file)"
+    " WHERE s.status IS DISTINCT FROM 'ok'"
+)
+
+FLIGHT_LEGS_SQL = _chain(FILE_STATUS_CTE) + (
+    f", xyz AS ({ECEF_POSITIONS_SQL}),"
+    f" timed AS (SELECT ID, {TS_EXPR} AS ts, src_file, line_no, {_num('Lat')} AS lat, {_num('Lon')} AS lon, X, Y, Z"
+    "  FROM usable LEFT JOIN xyz USING (src_file, line_no)),"
+    " instants AS (SELECT ID, ts,"
+    "  arg_min({'lat': lat, 'lon': lon, 'x': X, 'y': Y, 'z': Z}, (src_file, line_no)) FILTER (WHERE X IS NOT NULL) AS p"
+    "  FROM timed WHERE ts IS NOT NULL GROUP BY ID, ts),"
+    " flights AS (SELECT *, CAST(sum(fresh) OVER (PARTITION BY ID ORDER BY ts) AS BIGINT) AS flight_no FROM ("
+    "  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ID ORDER BY ts) <= INTERVAL 600 SECOND THEN 0 ELSE 1 END AS fresh"
+    "  FROM instants)),"
+    " places AS (SELECT *, lag(p) OVER (PARTITION BY ID, flight_no ORDER BY ts) AS q FROM flights WHERE p IS NOT NULL),"
+    " paths AS (SELECT ID, flight_no, arg_min(p, ts) AS a, arg_max(p, ts) AS b,"
+    "  coalesce(sum(sqrt(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) + pow(p.z - q.z, 2))), 0) AS distance"
+    "  FROM places GROUP BY ID, flight_no)"
+    " SELECT f.ID, f.flight_no, f.start_ts, f.end_ts, f.instants, a.lat AS start_lat, a.lon AS start_lon,"
+    " b.lat AS end_lat, b.lon AS end_lon, distance"
+    " FROM (SELECT ID, flight_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS instants FROM flights GROUP BY ID, flight_no) f"
+    " LEFT JOIN paths USING (ID, flight_no)"
+)

@@ -60,6 +60,7 @@ def sequence_index(
     next_values: the same for the nearest strictly later row.
     weight: optional non-negative long column; the position is then the sum of
         the weights of all earlier rows (a cumulative count), not a row count.
+        Neighbour values must then stand on rows with a positive weight only.
     keep: list collecting the written intermediate's folder (see ``session.store``).
     materialize: write the windowed rows, which both the chunk summary and
         the final join read; leave it off when ``df`` is cheap to recompute (a

@@ -16,6 +16,8 @@ CASES = {
     "flight_features_lenient": Q.FLIGHT_FEATURES_LENIENT_SQL,
     "run_summary": Q.RUN_SUMMARY_SQL,
     "file_validation": Q.FILE_VALIDATION_SQL,
+    "quarantined_reports": FQ.QUARANTINED_REPORTS_SQL,
+    "flight_legs": FQ.FLIGHT_LEGS_SQL,
     "numeric_coercion": FQ.NUMERIC_COERCION_SQL,
     "report_timestamps": FQ.REPORT_TIMESTAMPS_SQL,
     "dedup_reports_dated": Q.DEDUP_REPORTS_DATED_SQL,
