@@ -1,10 +1,12 @@
 """Packing documents into token sequences of one length, lexically close ones together.
 
-Documents are dealt over shards of bounded size. Each shard has an inverted index with
-BM25 weights, whose document frequencies and mean length come from the whole corpus. A
-seed document asks the index for its nearest unused documents, which fill its window
-one after the other. A document that reaches over the end of a window is cut there, and
-its rest begins the next one, so only the last window of a shard has room left.
+Documents are dealt over shards of about one size by a tree over their terms, so that
+lexically close ones mostly meet, however large the corpus is. Each shard has an inverted
+index with BM25 weights, whose document frequencies and mean length come from the whole
+corpus. A seed document asks the index for the shard's nearest unused documents, which
+fill its window one after the other. A document that reaches over the end of a window is
+cut there, and its rest begins the next one, so only the last window of a shard has room
+left.
 """
 
 from __future__ import annotations
@@ -26,6 +28,12 @@ from skytrace.session import reuse
 #: Documents of a shard, on average.
 SHARD_DOCS = 4_096
 
+#: Dimensions of the points by which documents are dealt to shards.
+DIMENSIONS = 64
+
+#: Documents for each shard, on average, from which the tree over the points is grown.
+SHARD_SAMPLE = 64
+
 #: Terms of a seed document that are looked up, those with the largest weight.
 QUERY_TERMS = 16
 
@@ -158,6 +166,84 @@ def _term_counts(width: np.dtype):
     return count
 
 
+def _weights(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each document, one document after the other, their BM25 weights, and where each document ends."""
+    found = [np.unique(d, return_counts=True) for d in docs]
+    size = np.array([len(t) for t, _ in found])
+    term = np.concatenate([t for t, _ in found]).astype(np.int64)
+    count = np.concatenate([c for _, c in found]).astype(np.float32)
+    length = np.repeat(np.array([len(d) for d in docs], np.float32), size)
+    return term, idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length)), np.cumsum(size)
+
+
+class ContentTree:
+    """Deals documents to shards by their terms.
+
+    A document's point is the weighted sum of random directions, one for each term. The
+    tree cuts a sample of the points in two, between two centres, until a part is worth
+    one shard. Points that can't be told apart, as those of copies, share several shards.
+    """
+
+    def __init__(self, idf: np.ndarray, mean_length: float):
+        self.idf, self.mean_length = idf, mean_length
+        self.directions = np.random.default_rng(5).choice(np.array([-1, 1], np.int8), (len(idf), DIMENSIONS))
+        self.normals: list[np.ndarray] = []
+        self.edges: list[float] = []
+        self.below: list[list[int]] = []  # the nodes on both sides of a plane; leaf k is -1 - k
+        self.leaves: list[tuple[int, int]] = []  # first shard and number of shards
+
+    def points(self, docs: list[np.ndarray]) -> np.ndarray:
+        term, weight, ends = _weights(docs, self.idf, self.mean_length)
+        weight *= self.idf[term]
+        spans = [slice(a, b) for a, b in zip([0, *ends[:-1]], ends)]
+        sums = np.stack([weight[s] @ self.directions[term[s]].astype(np.float32) for s in spans])
+        return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)).astype(np.float16)
+
+    def grow(self, x: np.ndarray, shards: float) -> int:
+        """The node over points ``x``, which stand for so many shards; the first one grown is the root."""
+        ways = max(1, round(shards))
+        normal, middle = _plane(x) if ways > 1 and len(x) else (np.zeros(DIMENSIONS, np.float32), 0)
+        at = np.round(x @ normal, 4)  # those of equal points may differ in the last digits
+        values = np.unique(at)
+        if len(values) < 2:
+            self.leaves.append((sum(self.leaves[-1]) if self.leaves else 0, ways))
+            return -len(self.leaves)
+        k = np.clip(np.searchsorted(values, np.clip(middle, *np.quantile(at, [0.3, 0.7]))), 1, len(values) - 1)
+        edge = (values[k - 1] + values[k]) / 2
+        node = len(self.edges)
+        self.normals.append(normal)
+        self.edges.append(edge)
+        self.below.append([0, 0])
+        for side, part in enumerate((x[at < edge], x[at >= edge])):
+            self.below[node][side] = self.grow(part, shards * len(part) / len(x))
+        return node
+
+    def shards(self, docs: list[np.ndarray], deal: np.ndarray) -> np.ndarray:
+        """Shard of each document; ``deal`` are numbers that choose among the shards of a leaf."""
+        node = np.full(len(docs), 0 if self.edges else -1)
+        if self.edges:
+            x, normals, edges, below = self.points(docs).astype(np.float32), np.stack(self.normals), np.array(self.edges), np.array(self.below)
+            while len(inner := np.flatnonzero(node >= 0)):
+                at = node[inner]
+                above = np.einsum("ij,ij->i", x[inner], normals[at]) >= edges[at]
+                node[inner] = below[at, above.astype(int)]
+        first, ways = np.array(self.leaves)[-1 - node].T
+        return first + deal % ways
+
+
+def _plane(x: np.ndarray) -> tuple[np.ndarray, float]:
+    """Normal of the plane halfway between the centres of two groups of points, and its place along the normal; zeros if all points are equal."""
+    a = x[np.argmax(((x - x.mean(0)) ** 2).sum(1))]
+    b = x[np.argmax(((x - a) ** 2).sum(1))]
+    for _ in range(10):
+        nearer = ((x - a) ** 2).sum(1) < ((x - b) ** 2).sum(1)
+        if nearer.all() or not nearer.any():
+            break
+        a, b = x[nearer].mean(0), x[~nearer].mean(0)
+    normal = (b - a) / max(np.linalg.norm(b - a), 1e-9)
+    return normal, float((a + b) @ normal / 2)
+
+
 class ShardIndex:
     """Inverted index of one shard with a BM25 weight for each posting."""
 
@@ -213,6 +299,35 @@ def pack_shard(docs: list[np.ndarray], index: ShardIndex, length: int) -> Iterat
             queue = iter(index.neighbours(doc, unused).tolist())
 
 
+def _deal(coded: DataFrame, width: np.dtype, tree: ContentTree, shards: int, shard_docs: int) -> DataFrame:
+    """``coded`` with the ``shard`` of each document; the driver gets some bytes for each document of the corpus."""
+    spark, mark = coded.sparkSession, F.xxhash64("id", "ids")
+
+    def parts(ids: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+        for k in range(0, len(ids), 500):
+            yield k, [np.frombuffer(x, width) for x in ids[k : k + 500].to_pylist()]
+
+    if shards == 1:
+        return coded.withColumn("shard", F.lit(0).cast("long"))
+    unfitted = spark.sparkContext.broadcast(tree)
+
+    @F.arrow_udf("binary")
+    def point(ids: pa.Array) -> pa.Array:
+        return pa.array([x.tobytes() for _, docs in parts(ids) for x in unfitted.value.points(docs)], pa.binary())
+
+    sample = coded.where(F.pmod(mark, F.lit(max(1, shard_docs // SHARD_SAMPLE))) == 0).select(point("ids").alias("point")).toArrow()
+    points = sorted(sample["point"].to_pylist())  # in an order that doesn't depend on partitions
+    tree.grow(np.frombuffer(b"".join(points), np.float16).reshape(-1, DIMENSIONS).astype(np.float32), shards)
+    grown = spark.sparkContext.broadcast(tree)
+
+    @F.arrow_udf("long")
+    def shard(ids: pa.Array, deal: pa.Array) -> pa.Array:
+        deal = deal.to_numpy(zero_copy_only=False)
+        return pa.array([s for k, docs in parts(ids) for s in grown.value.shards(docs, deal[k : k + 500]).tolist()], pa.int64())
+
+    return coded.withColumn("shard", shard("ids", mark))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096, id_col: str = "doc_id", text_col: str = "text", shard_docs: int = SHARD_DOCS) -> DataFrame:
     """One row for each piece of a document in a sequence of ``length`` tokens.
 
@@ -236,7 +351,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     for r in terms.collect():  # one row for each id of the vocabulary at most
         frequency[r.term] = r.docs
     idf = np.log(1 + (count - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    sent = spark.sparkContext.broadcast((idf, (size or 0) / width.itemsize / max(count, 1)))
+    mean_length = (size or 0) / width.itemsize / max(count, 1)
+    sent = spark.sparkContext.broadcast((idf, mean_length))
 
     def run(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("id", "ascending"), ("ids", "ascending")])
@@ -248,6 +364,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
         first = shard["shard"][0].as_py() << 32
         return pa.table([shard["id"].take(pa.array(doc)), start, n, cut, total, sequence + first, offset], names=[id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    shards = count // shard_docs + 1
-    dealt = coded.withColumn("shard", F.pmod(F.xxhash64("id", "ids"), F.lit(shards)))
+    dealt = _deal(coded, width, ContentTree(idf, mean_length), count // shard_docs + 1, shard_docs)
     return dealt.groupBy("shard").applyInArrow(run, f"`{id_col}` {key.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

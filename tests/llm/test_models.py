@@ -137,3 +137,15 @@ def test_packing_keeps_every_token_once(spark):
         shards = {s >> 32 for s in room}
         assert sum(sum(n for _, n in s) < 512 for s in room.values()) <= len(shards)
     assert pack(docs.where("false"), path, end_id=2).count() == 0
+
+
+def test_close_documents_share_a_shard(spark):
+    rng = random.Random(14)
+    themes = [sentence(rng, 40).split() for _ in range(40)]
+    texts = [" ".join(rng.choices(themes[k % 40], k=60)) for k in range(400)] + [sentence(rng, 60)] * 200
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    shard = {p.doc_id: p.sequence_id >> 32 for p in pack(docs, path, end_id=2, length=512, shard_docs=50).collect()}
+    together = [shard[a] == shard[b] for a in range(400) for b in range(a + 40, 400, 40)]
+    assert np.mean(together) > 0.7
+    assert max(Counter(shard.values()).values()) <= 125  # copies don't crowd one shard
