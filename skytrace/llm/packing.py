@@ -3,10 +3,10 @@
 Documents are dealt over shards of about one size by a tree over their terms, so that
 lexically close ones mostly meet, however large the corpus is. Each shard has an inverted
 index with BM25 weights, whose document frequencies and mean length come from the whole
-corpus. A seed document asks the index for the shard's nearest unused documents, which
-fill its window one after the other. A document that reaches over the end of a window is
-cut there, and its rest begins the next one, so only the last window of a shard has room
-left.
+corpus. A seed document asks the index for the shard's nearest unused documents by all of
+its terms, which fill its window one after the other. A document that reaches over the end
+of a window is cut there, and its rest begins the next one, so only the last window of a
+shard has room left.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ DIMENSIONS = 64
 #: Documents for each shard, on average, from which the tree over the points is grown.
 SHARD_SAMPLE = 64
 
-#: Terms of a seed document that are looked up, those with the largest weight.
-QUERY_TERMS = 16
+#: Neighbours that are sorted at once; the others follow when these don't fill a window.
+FIRST_NEIGHBOURS = 64
 
 K1, B = 1.2, 0.75  # BM25's usual constants
 
@@ -248,29 +248,31 @@ class ShardIndex:
     """Inverted index of one shard with a BM25 weight for each posting."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        found = [np.unique(d, return_counts=True) for d in docs]
-        size = np.array([len(t) for t, _ in found])
-        doc = np.repeat(np.arange(len(docs)), size)
-        term = np.concatenate([t for t, _ in found]).astype(np.int64)
-        count = np.concatenate([c for _, c in found]).astype(np.float32)
-        length = np.array([len(d) for d in docs], np.float32)
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / mean_length))
-        self.queries, at = [], 0
-        for n in size.tolist():
-            best = np.argpartition(-weight[at : at + n], QUERY_TERMS)[:QUERY_TERMS] if n > QUERY_TERMS else np.arange(n)
-            self.queries.append(term[at + best])
-            at += n
-        order = np.argsort(term, kind="stable")
-        self.doc, self.weight = doc[order], weight[order]
-        self.start = np.searchsorted(term[order], np.arange(len(idf) + 1))
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first (ties in shard order)."""
-        spans = [slice(self.start[t], self.start[t + 1]) for t in self.queries[seed]]
+        self.terms, weight, self.ends = _weights(docs, idf, mean_length)
+        doc = np.repeat(np.arange(len(docs)), np.diff(self.ends, prepend=0))
+        order = np.argsort(self.terms, kind="stable")
+        self.doc, self.weight = doc[order], weight[order].astype(float)
+        self.start = np.searchsorted(self.terms[order], np.arange(len(idf) + 1))
+        self.indexed = len(docs)
+
+    def _drop_used(self, unused: np.ndarray) -> None:
+        keep = unused[self.doc]
+        self.start = np.append(0, np.cumsum(keep))[self.start]
+        self.doc, self.weight = self.doc[keep], self.weight[keep]
+        self.indexed = np.count_nonzero(unused)
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with the seed, best first (ties in shard order)."""
+        if 2 * np.count_nonzero(unused) < self.indexed:
+            self._drop_used(unused)
+        terms = self.terms[self.ends[seed - 1] if seed else 0 : self.ends[seed]]
+        spans = [slice(a, b) for a, b in zip(self.start[terms].tolist(), self.start[terms + 1].tolist())]
         score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(unused))
         score[~unused] = 0
-        some = np.flatnonzero(score)
-        return some[np.argsort(-score[some], kind="stable")]
+        least = np.partition(score, -FIRST_NEIGHBOURS)[-FIRST_NEIGHBOURS] if len(score) > FIRST_NEIGHBOURS else 0
+        for some in (score >= least, score < least):
+            found = np.flatnonzero(some & (score > 0))
+            yield from found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def pack_shard(docs: list[np.ndarray], index: ShardIndex, length: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -296,7 +298,7 @@ def pack_shard(docs: list[np.ndarray], index: ShardIndex, length: int) -> Iterat
         if not offset:
             queue = iter(())
         elif n == offset:  # the open window begins with this document
-            queue = iter(index.neighbours(doc, unused).tolist())
+            queue = index.neighbours(doc, unused)
 
 
 def _deal(coded: DataFrame, width: np.dtype, tree: ContentTree, shards: int, shard_docs: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from skytrace.llm.language_model import ClassNetwork, score_documents
 from skytrace.llm.nearest import nearest
-from skytrace.llm.packing import pack
+from skytrace.llm.packing import ShardIndex, pack
 from skytrace.llm.quality import ByteNetwork, fit_network, fit_quality, quality_score
 
 
@@ -139,6 +139,22 @@ def test_packing_keeps_every_token_once(spark):
     assert pack(docs.where("false"), path, end_id=2).count() == 0
 
 
+def test_neighbours_are_ranked_by_all_terms():
+    rng = np.random.default_rng(13)
+    docs = [rng.choice(300, rng.integers(1, 400)) for _ in range(200)]
+    idf, mean = rng.uniform(0.5, 1.5, 300), np.mean([len(d) for d in docs])
+    index, unused = ShardIndex(docs, idf, mean), np.ones(200, bool)
+    for seed in range(0, 200, 8):
+        unused[seed : seed + 7] = False
+        score = {}
+        for d in np.flatnonzero(unused).tolist():
+            n = np.array([np.count_nonzero(docs[d] == t) for t in np.unique(docs[seed])])
+            score[d] = np.sum(idf[np.unique(docs[seed])] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(docs[d]) / mean)))
+        found = [*index.neighbours(seed, unused)]
+        assert sorted(found) == [d for d in score if score[d] > 0]
+        assert np.allclose([score[d] for d in found], sorted((s for s in score.values() if s > 0), reverse=True), rtol=1e-5)
+
+
 def test_close_documents_share_a_shard(spark):
     rng = random.Random(14)
     themes = [sentence(rng, 40).split() for _ in range(40)]
