@@ -29,6 +29,11 @@ def _lines(text: Column) -> Column:
     return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
+def _content(line: Column) -> Column:
+    """A line without the white space at its end, the blank lines after it included."""
+    return F.rtrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def _lines_needed(words: Column, line: Column, min_words: int) -> Column:
     """How many lines from ``line`` on hold ``min_words`` words; null if the text ends before."""
     start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
@@ -65,7 +70,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     """(doc, lines): numbers of the lines to remove from each document that has any.
 
     ``doc`` is a struct of the id and a hash of the text, so rows that repeat an id are
-    told apart by their text, and exact copies of a row are one document.
+    told apart by their text, and exact copies of a row are one document. Lines that
+    differ only in white space at their end, or in the blank lines after them, are equal.
     """
     text = F.col(f"`{text_col}`")
     split = docs.select(document_key(id_col, text_col).alias("doc"), _lines(text).alias("units"))
@@ -73,7 +79,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     each = F.transform(
         "units",
         lambda u, k: F.struct(
-            k.alias("line"), F.xxhash64(F.rtrim(u)).alias("a"), F.hash(F.rtrim(u)).alias("b"), _lines_needed(F.col("words"), k, min_words).alias("needed")
+            k.alias("line"), F.xxhash64(_content(u)).alias("a"), F.hash(_content(u)).alias("b"), _lines_needed(F.col("words"), k, min_words).alias("needed")
         ),
     )
     lines = reuse(counted.select("doc", F.inline(each)).dropDuplicates(["doc", "line"]))

@@ -69,7 +69,7 @@ def without_copies(docs, min_words):
         for a in range(len(units)):
             for b in range(a, len(units)):
                 if sum(len(u.split()) for u in units[a : b + 1]) >= min_words:
-                    if (run := tuple(u.rstrip(" ") for u in units[a : b + 1])) in seen:
+                    if (run := tuple(u.rstrip() for u in units[a : b + 1])) in seen:
                         gone |= {*range(a, b + 1)}
                     seen[run] = True
                     break
@@ -89,6 +89,14 @@ def test_repeated_runs_of_lines(spark):
         assert {r.doc for r in got} == {"kept"}
 
 
+def test_white_space_after_a_line_does_not_matter(spark):
+    line = " ".join(["word"] * 60)
+    ends = ["\n\nnext", "\nnext", "", "\r\nnext", "\t\n \n\nnext", " \r\n\r\nnext"]
+    rows = [(k, line + end) for k, end in enumerate(ends)]
+    got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {0: line + ends[0], 2: "", **{k: "next" for k in (1, 3, 4, 5)}}
+
+
 def test_lines_of_odd_rows(spark):
     long = " ".join(["word"] * 60)
     rows = [(1, long), (1, long), (2, None), (3, ""), (4, long + "\nmore"), (None, long)]
