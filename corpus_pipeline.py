@@ -16,7 +16,7 @@ from skytrace.llm.line_dedup import dedup_lines
 from skytrace.llm.packing import pack
 from skytrace.llm.quality import fit_quality, quality_score
 from skytrace.llm.simhash import near_duplicates
-from skytrace.session import fresh_subdir
+from skytrace.session import fresh_subdir, reuse, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +31,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    others = near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """The row with the smallest id of each near-duplicate group; rows that repeat an id are judged one by one."""
+    rows = store(docs.withColumn("row", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, shingle_words=3, max_bits=2, id_col="row").select("row", "component_id")
+    marked = reuse(groups.join(rows.select("row", "doc_id"), "row"))
+    firsts = marked.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    others = marked.join(firsts, "component_id").where("row != first.row").select("row")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from skytrace.llm.components import connected_components
 from skytrace.llm.embedding_dedup import near_duplicate_vectors
 from skytrace.llm.line_dedup import dedup_lines
@@ -60,6 +61,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(50)) for x in "abcd")
+    rows = [(5, a), (1, a), (5, b), (7, c), (7, c), (None, a), (None, d)]
+    got = keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in got) == [(a, 1), (b, 5), (c, 7), (d, None)]
+
+
 def without_copies(docs, min_words):
     """The first copy of each shortest run with enough words stays, line by line."""
     seen, out = {}, {}
