@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.chat import canonical_turns, format_chat, parse_chat, trained_text
 from skytrace.llm.embedding_dedup import near_duplicate_vectors
+from skytrace.llm.hard_negatives import hard_negatives
 from skytrace.llm.language_model import score_documents
 from skytrace.llm.line_dedup import dedup_lines
-from skytrace.llm.nearest import nearest
+from skytrace.llm.nearest import finite, nearest
 from skytrace.llm.packing import pack
+from skytrace.llm.personal_data import KINDS, find_personal_data, fit_finder
 from skytrace.llm.pieces import PieceFunctions
 from skytrace.llm.quality import fit_quality, quality_score
 from skytrace.llm.simhash import near_duplicates
 from skytrace.llm.token_counts import token_counter
+from skytrace.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def tokenizer_file(name: str) -> str:
@@ -115,3 +118,44 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every vector among those of its label (cosine of 0.93 or more)."""
     vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
     return near_duplicate_vectors(vectors, cosine=0.93).withColumnRenamed("id", "vec_id")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much the strict patterns found, a digest of that, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", find_personal_data(spark, fit_finder(docs), F.col("text")).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    certain = F.filter("spans", lambda s: s["strict"])
+    counts = [F.regexp_count(listed(certain), F.lit(k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(rows: DataFrame, components: int = 8) -> DataFrame:
+    """Vectors of whole numbers (vec_id, vector) whitened, one row for each component.
+
+    ``deviation`` is the exact squared distance from the centre, times the squared number
+    of vectors (an error if it exceeds a long). ``explained`` is a component's share of all
+    variance, and ``identity_error`` tells how far the whitened covariance is from the identity.
+    """
+    spark, x = rows.sparkSession, F.col("vector")
+    fitted = fit_whitening(rows.select(x.cast("array<double>").alias("vector")), components=components)
+    if fitted is None or not len(fitted.share):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n, sums = F.lit(fitted.count).cast("long"), F.array(*[F.lit(int(s)).cast("long") for s in fitted.sums])
+    apart = F.zip_with(x, sums, lambda a, s: n * a - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    whitened = rows.select("vec_id", deviation.alias("deviation"), whiten(spark, fitted, x.cast("array<double>")).alias("white"))
+    error = identity_error(whitened, "white", len(fitted.share))
+    share = F.array(*[F.lit(float(s)) for s in fitted.share]).cast("array<double>")
+    each = whitened.select("vec_id", "deviation", F.posexplode("white").alias("place", "whitened"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(share, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector (vec_id, label, embedding), scored on a grid of 1/256."""
+    grid = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(256 * x))
+    rows = vectors.where(finite(F.col("embedding"))).select(F.col("vec_id").alias("id"), F.col("label").cast("long").alias("label"), grid.alias("vector"))
+    return hard_negatives(rows, "id % 100 = 0")

@@ -76,11 +76,16 @@ class HashTables:
         return (cell.astype(np.int64) + 512) @ (1024 ** np.arange(self.hashes, dtype=np.int64))
 
 
-def usable(vector: Column) -> Column:
-    """True for vectors that are neither null, empty nor zero and have only finite components."""
+def finite(vector: Column) -> Column:
+    """True for vectors that are neither null nor empty and have only finite components."""
     v = vector.cast("array<double>")
-    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
+    known = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(known & (F.size(v) > 0), F.lit(False))
+
+
+def usable(vector: Column) -> Column:
+    """True for finite vectors that aren't zero."""
+    return finite(vector) & F.coalesce(F.exists(vector.cast("array<double>"), lambda x: x != 0), F.lit(False))
 
 
 def matrix(column) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -31,3 +32,17 @@ def whole_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[p
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def stretches(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """Each stretch of rows with equal integer ``keys`` within a batch, with the keys' values.
+
+    Rows sorted by the keys may come in several stretches, one for each batch they lie in.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch[k].to_numpy() for k in keys], axis=1)
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield tuple(values[a].tolist()), batch.slice(a, b - a)
