@@ -7,11 +7,14 @@ are neighbours in that order, an interval with a common prefix at least that lon
 interval's first suffix in document order is the run's first copy, and the lines of
 all later copies are removed.
 
-A run counts when it has at least ``min_words`` words. From each line on, the shortest
-such run is tested, so runs of any length are found as overlapping short ones, and the
-doubling ends after as many rounds as ``min_words`` has binary digits. Unique lines leave
-after the first grouping. All steps are joins and aggregates that combine before they
-shuffle; a run in a large part of all documents is split by adaptive execution.
+A maximal repeated run with at least ``min_words`` words goes as a whole. It is found by
+the shortest runs with enough words inside it: one from each line on and one up to each
+line. Every line of the maximal run lies in one of them, and each of them is a repeated run
+itself. So the doubling ends after as many rounds as ``min_words`` has binary digits,
+however long the runs are. Unique lines leave after the first grouping. All steps are joins
+and aggregates that combine before they shuffle. An aggregate that its own rows are joined
+with is written first, so that adaptive execution can split a run that a large part of all
+documents has.
 """
 
 from __future__ import annotations
@@ -34,22 +37,35 @@ def _content(line: Column) -> Column:
     return F.rtrim(line, F.lit(" \t\n\x0b\f\r"))
 
 
-def _lines_needed(words: Column, line: Column, min_words: int) -> Column:
-    """How many lines from ``line`` on hold ``min_words`` words; null if the text ends before."""
+def _shortest_run(words: Column, min_words: int) -> Column:
+    """(words, lines) of the shortest start of ``words`` that adds up to ``min_words``, or of all of it."""
     start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
 
     def add(s: Column, w: Column) -> Column:
         more = F.struct((s["words"] + w).alias("words"), (s["lines"] + 1).alias("lines"))
         return F.when(s["words"] < min_words, more).otherwise(s)
 
+    return F.aggregate(words, start, add)
+
+
+def _lines_from(words: Column, line: Column, min_words: int) -> Column:
+    """How many lines from ``line`` on hold ``min_words`` words; null if the text ends before."""
     # One line more, as the first of a text can be blank.
-    return F.aggregate(F.slice(words, line + 1, min_words + 1), start, add, lambda s: F.when(s["words"] >= min_words, s["lines"]))
+    run = _shortest_run(F.slice(words, line + 1, min_words + 1), min_words)
+    return F.when(run["words"] >= min_words, run["lines"])
+
+
+def _lines_up_to(words: Column, line: Column, min_words: int) -> Column:
+    """How many lines up to ``line`` hold ``min_words`` words; null if there are too few or ``_lines_from`` their first one finds the same."""
+    first = F.greatest(line - min_words, F.lit(0))
+    run = _shortest_run(F.reverse(F.slice(words, first + 1, line - first + 1)), min_words)
+    return F.when(run["words"] - F.get(words, line) >= min_words, run["lines"])
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
     """(doc, line, rank) of the suffixes whose pair (a, b) occurs more than once; ranks are ordered as the pairs."""
     repeated = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1")
-    ranks = repeated.orderBy("a", "b").select("a", "b", F.monotonically_increasing_id().alias("rank"))
+    ranks = reuse(repeated.orderBy("a", "b").select("a", "b", F.monotonically_increasing_id().alias("rank")))
     return reuse(pairs.join(ranks, ["a", "b"]).select("doc", "line", "rank"))
 
 
@@ -60,9 +76,9 @@ def _later_copies(starts: DataFrame, ranks: DataFrame, size: int) -> DataFrame:
     """
     now = starts.where((F.col("needed") >= size) & (F.col("needed") < 2 * size))
     tails = ranks.select("doc", F.col("line").alias("end"), F.col("rank").alias("tail"))
-    runs = now.join(ranks, ["doc", "line"]).withColumn("end", F.col("line") + F.col("needed") - size).join(tails, ["doc", "end"])
+    runs = reuse(now.join(ranks, ["doc", "line"]).withColumn("end", F.col("line") + F.col("needed") - size).join(tails, ["doc", "end"]))
     place = F.struct("doc", "line")
-    firsts = runs.groupBy("needed", "rank", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = reuse(runs.groupBy("needed", "rank", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
     return runs.join(firsts, ["needed", "rank", "tail"]).where(place > F.col("first")).select("doc", "line", "needed")
 
 
@@ -79,12 +95,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
     each = F.transform(
         "units",
         lambda u, k: F.struct(
-            k.alias("line"), F.xxhash64(_content(u)).alias("a"), F.hash(_content(u)).alias("b"), _lines_needed(F.col("words"), k, min_words).alias("needed")
+            k.alias("line"), F.xxhash64(_content(u)).alias("a"), F.hash(_content(u)).alias("b"), _lines_from(F.col("words"), k, min_words).alias("from"), _lines_up_to(F.col("words"), k, min_words).alias("up_to")
         ),
     )
     lines = reuse(counted.select("doc", F.inline(each)).dropDuplicates(["doc", "line"]))
     ranks = _ranked(lines.select("doc", "line", "a", "b"))
-    starts = reuse(lines.where("needed IS NOT NULL").select("doc", "line", "needed").join(ranks.select("doc", "line"), ["doc", "line"]))
+    from_here, up_to_here = F.struct("line", F.col("from").alias("needed")), F.struct((F.col("line") - F.col("up_to") + 1).alias("line"), F.col("up_to").alias("needed"))
+    starts = lines.select("doc", F.inline(F.array(from_here, up_to_here))).where("needed IS NOT NULL")
+    starts = reuse(starts.join(ranks.select("doc", "line"), ["doc", "line"]))
     copies, size = [], 1
     while True:
         copies.append(_later_copies(starts, ranks, size))
@@ -105,13 +123,13 @@ def document_key(id_col: str, text_col: str) -> Column:
 def dedup_lines(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without later copies of repeated line runs, and ``removed_lines`` (long).
 
-    All columns are kept, and so are documents of which nothing is left (their text is
-    empty). The first copy, by document id and then by line, stays. A null text stays null.
+    All columns but an earlier ``removed_lines`` are kept, and so are documents of which
+    nothing is left (their text is empty). The first copy, by document id and then by line, stays. A null text stays null.
     """
     gone = repeated_lines(docs, min_words, id_col, text_col)
     rows = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("doc"))
     kept = F.array_join(F.filter(_lines(F.col("row")[text_col]), lambda u, k: ~F.array_contains("lines", k)), "\n")
     text = F.when(F.col("lines").isNull(), F.col("row")[text_col]).otherwise(kept)
     joined = rows.join(gone.hint("shuffle_hash"), "doc", "left")
-    columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("removed_lines"))

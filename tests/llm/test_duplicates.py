@@ -69,34 +69,40 @@ def test_one_row_of_each_group_stays_where_ids_repeat(spark):
 
 
 def without_copies(docs, min_words):
-    """The first copy of each shortest run with enough words stays, line by line."""
-    seen, out = {}, {}
-    for key, text in sorted(docs):
-        units = re.split(r"\n(?=[^\S\n]*\S)", text)
-        gone = set()
-        for a in range(len(units)):
-            for b in range(a, len(units)):
-                if sum(len(u.split()) for u in units[a : b + 1]) >= min_words:
-                    if (run := tuple(u.rstrip() for u in units[a : b + 1])) in seen:
-                        gone |= {*range(a, b + 1)}
-                    seen[run] = True
-                    break
-        out[key] = "\n".join(u for k, u in enumerate(units) if k not in gone)
-    return out
+    """Compares every line's rest of text with that from every earlier line, and drops the longest common run if it has enough words."""
+    units = {key: re.split(r"\n(?=[^\S\n]*\S)", text) for key, text in sorted(docs)}
+    places = [(key, k) for key, u in units.items() for k in range(len(u))]
+    content = {key: [u.rstrip() for u in us] for key, us in units.items()}
+    gone = set()
+    for n, (key, a) in enumerate(places):
+        longest = 0
+        for other, b in places[:n]:
+            one, two = content[key][a:], content[other][b:]
+            longest = max(longest, next((k for k, (x, y) in enumerate(zip(one, two)) if x != y), min(len(one), len(two))))
+        if sum(len(u.split()) for u in content[key][a : a + longest]) >= min_words:
+            gone |= {(key, k) for k in range(a, a + longest)}
+    return {key: "\n".join(u for k, u in enumerate(us) if (key, k) not in gone) for key, us in units.items()}
 
 
 def test_repeated_runs_of_lines(spark):
     rng = random.Random(5)
     lines = ["a b", "c", "d e f", "  g", "", "h i j k l", "m  n", "\t"]
-    docs = [(k, "\n".join(rng.choices(lines, k=rng.randint(0, 25)))) for k in range(120)]
-    docs += [(200, "x\n" * 3_000), (201, "y\n" * 1_000)]
-    frame = spark.createDataFrame([(*d, "kept", 1) for d in docs], "doc_id long, text string, doc string, line int")
+    docs = [(k, "\n".join(rng.choices(lines, k=rng.randint(0, 25)))) for k in range(60)]
+    docs += [(200, "x\n" * 100), (201, "y\n" * 50)]
+    frame = spark.createDataFrame([(*d, "kept", 1, 5) for d in docs], "doc_id long, text string, doc string, line int, removed_lines long")
     for min_words in (1, 6, 11):
         got = dedup_lines(frame, min_words).collect()
         assert {r.doc_id: r.text for r in got} == without_copies(docs, min_words)
         assert {r.doc for r in got} == {"kept"}
 
 
+def test_a_repeated_run_goes_to_its_last_line(spark):
+    run = "\n".join(" ".join([word] * n) for word, n in (("one", 30), ("two", 30), ("three", 10)))
+    rows = [(1, "first\n" + run), (2, run + "\nlast"), (3, "three " * 10)]
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "last", 3: rows[2][1]}
+
+
 def test_white_space_after_a_line_does_not_matter(spark):
     line = " ".join(["word"] * 60)
     ends = ["\n\nnext", "\nnext", "", "\r\nnext", "\t\n \n\nnext", " \r\n\r\nnext"]
