@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates
 from skytrace.llm.components import connected_components
-from skytrace.llm.embedding_dedup import near_duplicate_vectors
+from skytrace.llm import embedding_dedup
+from skytrace.llm.embedding_dedup import CoverTree, deal_to_cells, near_duplicate_vectors, pairs_within
 from skytrace.llm.line_dedup import dedup_lines
 from skytrace.llm.simhash import near_duplicates, near_links
 
@@ -119,7 +120,7 @@ def test_lines_of_odd_rows(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_vectors_within_reach(spark):
+def test_vectors_within_reach(spark, monkeypatch):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((40, 8))
     x = np.concatenate([base[rng.integers(0, 40, 300)] + 0.25 * rng.standard_normal((300, 8)), base[:20], base[:20]])
@@ -130,9 +131,42 @@ def test_vectors_within_reach(spark):
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.93) & (np.array(label)[:, None] == label)
     want = components(range(len(x)), near)
+    monkeypatch.setattr(embedding_dedup, "FEW_SHARDS", 2)
     for shard_rows in (4_096, 20):  # 20: several cells and shards
         got = {r.id: r for r in near_duplicate_vectors(frame, 0.93, shard_rows).collect()}
         assert [got[k].n_links for k in range(len(x))] == (near.sum(axis=1) - 1).tolist()
         assert [got[k].component_id for k in range(len(x))] == want
         assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k, _, _ in odd)
     assert near_duplicate_vectors(frame.where(F.lit(False))).count() == 0
+
+
+def clustered(n, rng):
+    """Unit vectors in groups of about 30, which lie far apart."""
+    x = rng.standard_normal((n // 30, 16))[rng.integers(0, n // 30, n)] + 0.05 * rng.standard_normal((n, 16))
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def test_trees_compare_few_nodes_of_clustered_vectors():
+    rng, compared = np.random.default_rng(7), []
+    for n in (1_000, 4_000):
+        x = clustered(n, rng)
+        tree = CoverTree(x)
+        i, j, some = pairs_within(tree, tree, 0.93)
+        assert set(zip(i.tolist(), j.tolist())) == set(zip(*(k.tolist() for k in np.nonzero(x @ x.T >= 0.93))))
+        compared.append(some)
+    assert compared[1] < 0.1 * 4_000**2 and compared[1] < 9 * compared[0]
+
+
+def test_cells_send_few_copies_of_clustered_vectors(spark):
+    rng, sent = np.random.default_rng(8), []
+    for n in (1_500, 6_000):
+        x = clustered(n, rng)
+        rows = spark.createDataFrame([(1, k, 1, v.tolist()) for k, v in enumerate(x)], "label long, id long, n long, unit array<double>")
+        cells = deal_to_cells(rows, 0.93, 50).select("cell", "visits", "id").toPandas()
+        assert sorted(cells.id[cells.visits == 0]) == [*range(n)]
+        sent.append(len(cells))
+        members, all_in = ({c: set(g.id) for c, g in part.groupby("cell")} for part in (cells[cells.visits == 0], cells))
+        meets = {(a, b) for c, ids in members.items() for a in ids for b in all_in[c]}
+        near = np.nonzero(np.triu(x @ x.T >= 0.93, 1))
+        assert all((a, b) in meets or (b, a) in meets for a, b in zip(*(k.tolist() for k in near)))
+    assert sent[1] < 3 * 6_000 and sent[1] < 6 * sent[0]
