@@ -1,10 +1,12 @@
 """Nearest neighbours by largest inner product, with multiprobe p-stable hashing.
 
-Vectors get one more component so that all have the same length; the largest inner
-product is then the smallest Euclidean distance. Each hash table cuts the space into
-cells by a few random projections. A query visits its own cell and then the cells
-around it, in the order in which they are likely to hold near vectors. All vectors
-found in any table are ranked by their exact inner product.
+Vectors are grouped by length, each group up to twice as long as the last, so that one very long vector doesn't
+press all others into one cell. In each group they get one more component so that all have
+the same length; the largest inner product is then the smallest Euclidean distance. Each
+hash table cuts the space into cells by a few random projections. A query visits its own
+cell and then the cells around it, in the order in which they are likely to hold near
+vectors. Only the rows of visited cells are looked up, and those found in any table are ranked by
+their exact inner product.
 """
 
 from __future__ import annotations
@@ -18,62 +20,73 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrace.llm.runs import stretches
 from skytrace.session import reuse
 
 #: Indexed vectors that a task holds at a time. Each shard answers a query with its k best
 #: rows, so fewer, larger shards leave less to merge.
 SHARD_ROWS = 32_768
 
-#: Queries that are compared with a shard at once.
-QUERY_ROWS = 64
-
 FOUND = "query_id long, id long, score double"
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """``tables`` hash tables of ``hashes`` projections each, with cells ``width`` times the longest vector wide.
+    """``tables`` hash tables of ``hashes`` projections each (8 at most), with cells ``width`` times a vector's length wide.
 
     A query visits ``probes`` cells of each table (3 ** hashes at most). More probes
     find more and cost more.
     """
 
-    tables: int = 3
-    hashes: int = 6
+    tables: int = 2
+    hashes: int = 7
     width: float = 2.0
-    probes: int = 250
+    probes: int = 600
     seed: int = 0
 
-    def project(self, x: np.ndarray, longest: float) -> np.ndarray:
-        """Projections (rows x tables x hashes), in cell widths."""
+    def _project(self, x: np.ndarray) -> np.ndarray:
+        """Projections (rows x tables x hashes) of vectors of length 1 at most, in cell widths."""
         rng = np.random.default_rng(self.seed)
         lines = rng.standard_normal((x.shape[1] + 1, self.tables * self.hashes))
         shift = rng.uniform(0, 1, self.tables * self.hashes)
-        rest = np.sqrt(np.maximum(longest**2 - (x * x).sum(axis=1), 0))
-        at = (x @ lines[:-1] + rest[:, None] * lines[-1]) / (self.width * longest) + shift
+        rest = np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0))
+        at = (x @ lines[:-1] + rest[:, None] * lines[-1]) / self.width + shift
         return at.reshape(len(x), self.tables, self.hashes)
 
-    def cells(self, x: np.ndarray, longest: float) -> np.ndarray:
-        """Cell number in each table (rows x tables)."""
-        return self._number(np.floor(self.project(x, longest)))
+    def cells(self, x: np.ndarray, longest: dict[int, float]) -> np.ndarray:
+        """Cell number in each table (rows x tables); ``longest`` has the largest length in each group."""
+        group = length_group(x)[0]
+        scale = np.array([longest[g] for g in group.tolist()])
+        return self._number(np.floor(self._project(x / scale[:, None]))) + group_offset(group)[:, None]
 
-    def visits(self, x: np.ndarray, longest: float) -> np.ndarray:
-        """Cells that each query visits (rows x tables x probes), likeliest first.
+    def visits(self, x: np.ndarray, groups: list[int]) -> np.ndarray:
+        """Cells that each query visits (rows x tables x probes of each group of lengths), likeliest first within a group.
 
         A cell one step off in some projections is the likelier to hold near vectors, the
         smaller the squared distances from the query to the borders crossed.
         """
-        scale = longest / np.sqrt((x * x).sum(axis=1, keepdims=True))
-        at = self.project(x * scale * (1 - 1e-12), longest)
+        at = self._project(x / np.linalg.norm(x, axis=1, keepdims=True) * (1 - 1e-12))
         home = np.floor(at)
         steps = np.array(list(product((-1, 0, 1), repeat=self.hashes)))
         below = (at - home) ** 2
         cost = below @ (steps == -1).T + (1 - (at - home)) ** 2 @ (steps == 1).T
         best = np.argsort(cost, axis=2, kind="stable")[:, :, : self.probes]
-        return self._number(home[:, :, None] + steps[best])
+        number = self._number(home[:, :, None] + steps[best])
+        return np.concatenate([number + group_offset(np.array(g)) for g in groups], axis=2)
 
     def _number(self, cell: np.ndarray) -> np.ndarray:
-        return (cell.astype(np.int64) + 512) @ (1024 ** np.arange(self.hashes, dtype=np.int64))
+        return (cell.astype(np.int64) + 32) @ (64 ** np.arange(self.hashes, dtype=np.int64))
+
+
+def length_group(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group and length of each vector. A group ends at three quarters of a power of two, as many lengths lie around 1."""
+    length = np.linalg.norm(x, axis=1)
+    return np.frexp(length / 0.75)[1], length
+
+
+def group_offset(group: np.ndarray) -> np.ndarray:
+    """What a group of lengths adds to its cells' numbers, which lie below 2^48."""
+    return (group.astype(np.int64) + 2_048) << 48
 
 
 def finite(vector: Column) -> Column:
@@ -94,48 +107,56 @@ def matrix(column) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, open_: np.ndarray, k: int) -> pa.RecordBatch:
-    """The k best rows of each query among those that ``open_`` (queries x rows) admits."""
-    rough = np.where(open_ & (query_ids[:, None] != ids), queries @ rows.T, -np.inf)
-    least = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(rough), -np.inf)
-    slack = 1e-9 * np.abs(rough, where=np.isfinite(rough), out=np.zeros_like(rough)).max(initial=0)
-    q, r = np.nonzero((rough >= least[:, None] - slack) & np.isfinite(rough))
-    score = (queries[q] * rows[r]).sum(axis=1)  # summed alike for all rows, so copies tie exactly
-    order = np.lexsort((ids[r], -score, q))
-    q, r, score = q[order], r[order], score[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q)
-    q, r, score = (x[rank < k] for x in (q, r, score))
-    return pa.RecordBatch.from_arrays([pa.array(query_ids[q], pa.int64()), pa.array(ids[r], pa.int64()), pa.array(score)], names=["query_id", "id", "score"])
+class CellIndex:
+    """The rows of a shard in the order of their cells."""
+
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        rows, ids, cells = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(cells, kind="stable")
+        self.rows, self.ids = rows[order], ids[order]
+        self.cells, start = np.unique(cells[order], return_index=True)
+        self.ends = np.append(start, len(cells))
+
+    def look_up(self, cells: np.ndarray) -> np.ndarray:
+        """Numbers of the rows in the given cells; of all rows if none are given."""
+        if not len(cells):
+            return np.arange(len(self.rows))
+        at = np.searchsorted(self.cells, cells)
+        at = at[(at < len(self.cells)) & (self.cells[np.minimum(at, len(self.cells) - 1)] == cells)]
+        start, size = self.ends[at], self.ends[at + 1] - self.ends[at]
+        return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+    def best(self, query: np.ndarray, query_id: int, cells: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best rows in the given cells, the query's own row left out."""
+        found = self.look_up(cells)
+        found = found[self.ids[found] != query_id]
+        rough = self.rows[found] @ query
+        if len(found) > k:
+            slack = 1e-9 * np.abs(rough).max()
+            found = found[rough >= np.partition(rough, -k)[-k] - slack]
+        score = (self.rows[found] * query).sum(axis=1)  # summed alike for all rows, so copies tie exactly
+        order = np.lexsort((self.ids[found], -score))[:k]
+        return self.ids[found][order], score[order]
 
 
 def _match(k: int):
     """Holds the rows of one shard, which come first, and passes the shard's queries by them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, held = None, []
-        for batch in batches:
-            keys = np.stack([batch[c].to_numpy() for c in ("table", "part", "salt", "is_query")], axis=1)
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                key, some = tuple(keys[a, :3]), batch.slice(a, b - a)
-                if key != shard:
-                    shard, held = key, []
-                if not keys[a, 3]:
-                    held.append((matrix(some["vector"]), some["id"].to_numpy(), matrix(some["cells"])[:, 0]))
-                    continue
-                if not held:
-                    continue
-                rows, ids, cells = (np.concatenate(x) for x in zip(*held))
-                held = [(rows, ids, cells)]
-                known, place = np.unique(cells, return_inverse=True)
-                for c in range(0, b - a, QUERY_ROWS):
-                    block = some.slice(c, QUERY_ROWS)
-                    visited = np.zeros((len(block), len(known)), bool)
-                    for i, v in enumerate(block["cells"].to_pylist()):
-                        visited[i] = np.isin(known, v) if v else True
-                    yield _best(matrix(block["vector"]), block["id"].to_numpy(), rows, ids, visited[:, place], k)
+        shard, parts, index = None, [], None
+        for (*now, is_query), some in stretches(batches, ["table", "part", "salt", "is_query"]):
+            if now != shard:
+                shard, parts, index = now, [], None
+            if not is_query:
+                parts.append((matrix(some["vector"]), some["id"].to_numpy(), matrix(some["cells"])[:, 0]))
+                continue
+            if not parts:
+                continue
+            index = index or CellIndex(parts)
+            queries = some["id"].to_pylist()
+            found = [index.best(v, q, np.array(c, np.int64), k) for v, q, c in zip(matrix(some["vector"]), queries, some["cells"].to_pylist())]
+            ids, score = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, [len(i) for i, _ in found]), pa.int64()), pa.array(ids, pa.int64()), pa.array(score)], names=["query_id", "id", "score"])
 
     return run
 
@@ -146,25 +167,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, hashing: HashTa
     Both inputs have columns ``id`` (long) and ``vector``; a query is not compared with
     the row of its own id. Ranks start at 1, and ties go to the smaller id. Vectors that
     are null, zero or not finite take no part, and all others must have one length.
-    Queries for which the visited cells hold fewer than k rows are compared with every row.
+    Rows that repeat an id are compared one by one, and the best of them counts. Queries for
+    which the visited cells hold fewer than k rows are compared with every row.
     """
     clean = lambda df: df.where(usable(F.col("vector")) & F.col("id").isNotNull()).select("id", F.col("vector").cast("array<double>").alias("vector"))
     # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
     copies = Window.partitionBy("vector").orderBy("id")
     rows = reuse(clean(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
     queries = reuse(clean(queries).dropDuplicates(["id"]))
-    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    count, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    count = rows.count()
     if not count:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
 
+    @F.arrow_udf("struct<group:int,length:double>")
+    def group(v: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(x) for x in length_group(matrix(v))], ["group", "length"])
+
+    sizes = rows.select(group("vector").alias("g")).groupBy("g.group").agg(F.max("g.length").alias("longest"))
+    longest = {r.group: r.longest for r in sizes.collect()}  # one for each power of two at most
+
     @F.arrow_udf("array<long>")
     def cells(v: pa.Array) -> pa.Array:
         return pa.array(list(hashing.cells(matrix(v), longest)), pa.list_(pa.int64()))
 
     @F.arrow_udf("array<array<long>>")
     def visits(v: pa.Array) -> pa.Array:
-        return pa.array(hashing.visits(matrix(v), longest).tolist(), pa.list_(pa.list_(pa.int64())))
+        return pa.array(hashing.visits(matrix(v), sorted(longest)).tolist(), pa.list_(pa.list_(pa.int64())))
 
     parts = count // shard_rows + 1
     part = F.pmod(F.xxhash64("cell"), F.lit(parts)).alias("part")

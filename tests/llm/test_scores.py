@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skytrace.llm.language_model import ClassNetwork, score_documents
-from skytrace.llm.nearest import nearest
+from skytrace.llm.nearest import CellIndex, HashTables, length_group, nearest
 from skytrace.llm.packing import ShardIndex, pack
 from skytrace.llm.quality import ByteNetwork, fit_network, fit_quality, quality_score
 
@@ -108,11 +108,35 @@ def test_nearest_neighbours(spark):
             recall.append(len({i for i, _ in found[q].values()} & {*best.tolist()}) / 20)
             assert all(math.isclose(s, d[i], rel_tol=1e-12) for i, s in found[q].values())
         assert np.mean(recall) >= 0.9
+    twice = nearest(vectors.where("id < 5").union(vectors.where("id = 3")), vectors.where("id = 0")).collect()
+    assert sorted(r.id for r in twice) == [1, 2, 3, 4]  # a repeated id counts once
     few = nearest(vectors.where("id < 5"), vectors.where("id < 5")).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in few} == {k: 4 for k in range(5)}
     assert nearest(vectors.where("false"), vectors).count() == 0
 
 
+def test_only_rows_of_visited_cells_are_compared():
+    rng = np.random.default_rng(12)
+    x = rng.standard_normal((200, 32))[rng.integers(0, 200, 4_000)] + 0.1 * rng.standard_normal((4_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 20  # one long vector must not press all others into one cell
+    ids, hashing = np.arange(4_000), HashTables(tables=2, hashes=7, width=0.5, probes=60)
+    group, length = length_group(x)
+    longest = {int(g): length[group == g].max() for g in np.unique(group)}
+    cells, visits = hashing.cells(x, longest), hashing.visits(x[:200], sorted(longest))
+    tables = [CellIndex([(x, ids, cells[:, t])]) for t in range(2)]
+    compared = right = 0
+    for q in range(200):
+        found = set()
+        for t, index in enumerate(tables):
+            compared += len(index.look_up(visits[q, t]))
+            found |= set(index.best(x[q], q, visits[q, t], 5)[0].tolist())
+        score = x @ x[q]
+        score[[q, 7]] = -np.inf
+        right += len(found & set(np.argsort(-score)[:5].tolist()))
+    assert compared < 0.1 * 200 * 4_000 and right >= 0.9 * 200 * 5
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(12)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
