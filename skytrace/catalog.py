@@ -19,6 +19,7 @@ from skytrace.functions.geo import ecef
 from skytrace.functions.numbers import coerce_numeric
 from skytrace.functions.times import report_timestamp, time_only_timestamp
 from skytrace.operators import blocks as B
+from skytrace.operators import encounters
 from skytrace.operators import enrich as E
 from skytrace.operators import feed as FD
 from skytrace.operators import insights as I
@@ -105,6 +106,11 @@ def flight_legs(spark, folder) -> DataFrame:
     return L.flight_legs(feature_run(spark, folder).usable)
 
 
+def close_encounters(spark, folder) -> DataFrame:
+    """Pairs of aircraft within 5 nautical miles, 1000 feet and 5 seconds of each other, per day."""
+    return encounters.close_encounters(feature_run(spark, folder, lean=False).usable)
+
+
 def registry_changes(spark, folder) -> DataFrame:
     """Registrations whose address or type changed between registry exports."""
     return registry_history.registry_changes(read_table(spark, folder, "registry_snapshots"))
@@ -247,6 +253,13 @@ def block_features(spark, folder) -> DataFrame:
     )
 
 
+def block_weather(spark, folder) -> DataFrame:
+    """Wind, visibility, ceiling, temperatures and pressure at the start of every block."""
+    from skytrace.plans.weather import block_weather as decode
+
+    return decode(*read_feed(spark, folder), STANDARD)
+
+
 def multi_size_block_features(spark, folder, sizes=(25, 50, 100, 200)) -> DataFrame:
     """Block features for several block sizes from one pass over the cleaned points.
 

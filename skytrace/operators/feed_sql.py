@@ -145,3 +145,14 @@ FLIGHT_LEGS_SQL = _chain(FILE_STATUS_CTE) + (
     " FROM (SELECT ID, flight_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS instants FROM flights GROUP BY ID, flight_no) f"
     " LEFT JOIN paths USING (ID, flight_no)"
 )
+
+CLOSE_ENCOUNTERS_SQL = _chain(FILE_STATUS_CTE) + (
+    f", xyz AS ({ECEF_POSITIONS_SQL}),"
+    f" placed AS (SELECT DISTINCT ID, {TS_EXPR} AS ts, {_num('Altitude')} AS alt, X, Y, Z FROM usable JOIN xyz USING (src_file, line_no)),"
+    " close AS (SELECT a.ID AS id_a, b.ID AS id_b, least(a.ts, b.ts) AS first, greatest(a.ts, b.ts) AS last,"
+    "  sqrt(pow(a.X - b.X, 2) + pow(a.Y - b.Y, 2) + pow(a.Z - b.Z, 2)) AS distance"
+    "  FROM placed a JOIN placed b ON b.ts >= a.ts - INTERVAL 5 SECOND AND b.ts <= a.ts + INTERVAL 5 SECOND"
+    "  WHERE a.ID < b.ID AND abs(a.alt - b.alt) < 1000)"
+    " SELECT id_a, id_b, CAST(first AS DATE) AS date, min(first) AS first_ts, max(last) AS last_ts, min(distance) AS min_distance"
+    " FROM close WHERE distance < 9260 GROUP BY ALL"
+)

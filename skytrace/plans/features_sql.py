@@ -425,3 +425,32 @@ MULTI_SIZE_BLOCK_FEATURES_SQL = _chain(*_BASE) + " " + " UNION ALL ".join(
     " mean_speed, mean_changeofheading, distance FROM block_features)"
     for n in (25, 50, 100, 200)
 )
+
+
+def _first_group(pattern: str) -> str:
+    return f"list_filter(g, lambda x: regexp_full_match(x, '{pattern}', 'i'))[1]"
+
+
+def _celsius(k: int) -> str:
+    return f"CAST(replace(upper(string_split(temps, '/')[{k}]), 'M', '-') AS BIGINT)"
+
+
+BLOCK_WEATHER_SQL = _chain(*_BASE, _blocks_cte(100, "strict", "zero")) + (
+    ", words AS (SELECT b.ID, b.sample_index, list_filter(string_split_regex(c.Metar, '[ \\t\\n\\r\\f\\v]+'), lambda x: x <> '') AS all_groups"
+    "  FROM block_features b JOIN clean_tracks c ON c.ID = b.ID AND c.pos = 100 * b.sample_index),"
+    " reported AS (SELECT ID, sample_index, list_slice(all_groups, 1,"
+    "  coalesce(list_position(list_transform(all_groups, lambda x: upper(x)), 'RMK') - 1, len(all_groups))) AS g FROM words),"
+    " picked AS (SELECT ID, sample_index, g,"
+    f"  {_first_group('([0-9]{3}|VRB)[0-9]{2,3}(G[0-9]{2,3})?KT')} AS wind, {_first_group('([0-9]{1,2}|[0-9]/[0-9])SM')} AS sight,"
+    f"  {_first_group('M?[0-9]{2}/M?[0-9]{2}')} AS temps, {_first_group('A[0-9]{4}')} AS altimeter,"
+    "  list_min(list_transform(list_filter(g, lambda x: regexp_full_match(x, '(BKN|OVC)[0-9]{3}(CB|TCU)?', 'i')),"
+    "   lambda x: CAST(substr(x, 4, 3) AS BIGINT))) AS layer FROM reported),"
+    " seen AS (SELECT *, g[list_position(g, sight) - 1] AS ahead FROM picked)"
+    " SELECT ID, CAST(sample_index AS BIGINT) AS sample_index, try_cast(substr(wind, 1, 3) AS BIGINT) AS wind_direction,"
+    " CAST(regexp_extract(substr(wind, 4), '^[0-9]+') AS BIGINT) AS wind_speed,"
+    " CASE WHEN sight LIKE '%/%' THEN CAST(sight[1] AS DOUBLE) / nullif(CAST(sight[3] AS DOUBLE), 0)"
+    "  + CASE WHEN list_position(g, sight) > 1 AND regexp_full_match(ahead, '[0-9]') THEN CAST(ahead AS DOUBLE) ELSE 0 END"
+    "  ELSE CAST(regexp_extract(sight, '^[0-9]+') AS DOUBLE) END AS visibility,"
+    f" 100 * layer AS ceiling, {_celsius(1)} AS temperature, {_celsius(2)} AS dewpoint,"
+    " CAST(substr(altimeter, 2) AS DOUBLE) / 100 AS pressure FROM seen"
+)
