@@ -11,13 +11,13 @@ from skytrace.session import reuse
 def _large_star(links: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the smallest one around that node."""
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = reuse(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them (every link here has a > b)."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = reuse(links.groupBy("a").agg(F.min("b").alias("m")))
     moved = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least).distinct()
 
@@ -27,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids of one type; order, repeats, nulls and
     self-links don't matter. Ids without a link to another id are left out. Both
-    steps aggregate before they shuffle and join on a node, so a node with very many
-    links is split by adaptive execution. The table shrinks to one row per node;
+    steps aggregate before they shuffle. The aggregate is written before its links are joined
+    with it, so adaptive execution can split a node with very many links. The table shrinks to one row per node;
     the number of passes grows with the logarithm of the longest chain.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns)
