@@ -3,7 +3,7 @@
 ``STAGES`` names the steps in order. Each takes (spark, docs, folder), where ``folder``
 holds the tables, and returns the documents that go on, with the same columns; the last
 one returns token sequences. ``run`` applies them to the table ``documents`` and writes
-each step's result to the shared folder before the next one reads it.
+each step's result to the shared folder, where it stays until the next one has read it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from skytrace.llm.line_dedup import dedup_lines
 from skytrace.llm.packing import pack
 from skytrace.llm.quality import fit_quality, quality_score
 from skytrace.llm.simhash import near_duplicates
-from skytrace.session import fresh_subdir, reuse, store
+from skytrace.session import discard, reuse, store
+
+
+#: Column that numbers the rows while near duplicates are removed.
+ROW = "_row_number"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,12 +36,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The row with the smallest id of each near-duplicate group; rows that repeat an id are judged one by one."""
-    rows = store(docs.withColumn("row", F.monotonically_increasing_id()))
-    groups = near_duplicates(rows, shingle_words=3, max_bits=2, id_col="row").select("row", "component_id")
-    marked = reuse(groups.join(rows.select("row", "doc_id"), "row"))
-    firsts = marked.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
-    others = marked.join(firsts, "component_id").where("row != first.row").select("row")
-    return rows.join(others, "row", "left_anti").select(docs.columns)
+    rows = store(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(ROW, "text"), shingle_words=3, max_bits=2, id_col=ROW).select(ROW, "component_id")
+    marked = reuse(groups.join(rows.select(ROW, "doc_id"), ROW))
+    firsts = reuse(marked.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)).alias("first")))
+    others = marked.join(firsts, "component_id").where(F.col(ROW) != F.col(f"first.{ROW}")).select(ROW)
+    return rows.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,9 +59,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the folder's documents."""
-    docs = table(spark, sf_dir, "documents")
+    docs, read = table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        path = fresh_subdir(spark, "corpus")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        written = []
+        docs = store(stage(spark, docs, sf_dir), written)
+        discard(spark, read)
+        read = written
     return docs

@@ -19,7 +19,7 @@ from skytrace.functions.geo import ecef
 from skytrace.functions.numbers import coerce_numeric
 from skytrace.functions.times import report_timestamp, time_only_timestamp
 from skytrace.operators import blocks as B
-from skytrace.operators import encounters
+from skytrace.operators import coverage, encounters
 from skytrace.operators import enrich as E
 from skytrace.operators import feed as FD
 from skytrace.operators import insights as I
@@ -106,6 +106,33 @@ def flight_legs(spark, folder) -> DataFrame:
     return L.flight_legs(feature_run(spark, folder).usable)
 
 
+def flight_phases(spark, folder) -> DataFrame:
+    """Climb, cruise and descent of every flight."""
+    return L.flight_phases(feature_run(spark, folder, lean=False).usable)
+
+
+def resampled_flights(spark, folder) -> DataFrame:
+    """Interpolated position and altitude of every flight, ten seconds apart."""
+    return L.resampled_flights(feature_run(spark, folder, lean=False).usable)
+
+
+def airspace_load(spark, folder) -> DataFrame:
+    """Aircraft per day and cell of one degree, with the fullest minute."""
+    return coverage.airspace_load(feature_run(spark, folder).usable)
+
+
+def receiver_outages(spark, folder) -> DataFrame:
+    """Stretches of hours in which a receiver has no report."""
+    run = feature_run(spark, folder)
+    return coverage.receiver_outages(run.usable, run.files)
+
+
+def receiver_coverage(spark, folder) -> DataFrame:
+    """Largest and median distance at which each receiver heard aircraft, per day."""
+    run = feature_run(spark, folder)
+    return coverage.receiver_coverage(run.usable, run.files, read_table(spark, folder, "receivers"))
+
+
 def close_encounters(spark, folder) -> DataFrame:
     """Pairs of aircraft within 5 nautical miles, 1000 feet and 5 seconds of each other, per day."""
     return encounters.close_encounters(feature_run(spark, folder, lean=False).usable)
@@ -418,6 +445,11 @@ def export_features_by_day(spark, folder) -> DataFrame:
     return export(feature_run(spark, folder).result, fresh_subdir(spark, "features-by-day"))
 
 
+def compare_feature_modes(spark, folder) -> DataFrame:
+    """How the features change under the lenient rules."""
+    return I.compare_features(flight_features(spark, folder), flight_features_lenient(spark, folder))
+
+
 # Models ---------------------------------------------------------------------------
 
 def aircraft_type_classifier(spark, folder) -> DataFrame:

@@ -57,3 +57,9 @@ def utc_naive(instant) -> Column:
 def hour_of(ts) -> Column:
     """A zone-less date-time cut to its hour, as text; it sorts as the time does."""
     return F.substring(_col(ts).cast("string"), 1, 13)
+
+
+def start_of(ts, unit: str) -> Column:
+    """The start of a zone-less date-time's "hour" or "minute"."""
+    length, rest = {"hour": (13, ":00:00"), "minute": (16, ":00")}[unit]
+    return F.concat(F.substring(_col(ts).cast("string"), 1, length), F.lit(rest)).cast("timestamp_ntz")

@@ -126,16 +126,20 @@ QUARANTINED_REPORTS_SQL = _chain(FILE_STATUS_CTE) + (
     " WHERE s.status IS DISTINCT FROM 'ok'"
 )
 
-FLIGHT_LEGS_SQL = _chain(FILE_STATUS_CTE) + (
+_FLIGHTS = _chain(FILE_STATUS_CTE) + (
     f", xyz AS ({ECEF_POSITIONS_SQL}),"
-    f" timed AS (SELECT ID, {TS_EXPR} AS ts, src_file, line_no, {_num('Lat')} AS lat, {_num('Lon')} AS lon, X, Y, Z"
+    f" timed AS (SELECT ID, {TS_EXPR} AS ts, src_file, line_no, {_num('Lat')} AS lat, {_num('Lon')} AS lon, {_num('Altitude')} AS alt, X, Y, Z"
     "  FROM usable LEFT JOIN xyz USING (src_file, line_no)),"
-    " instants AS (SELECT ID, ts,"
+    " instants AS (SELECT ID, ts, arg_min(alt, (src_file, line_no)) FILTER (WHERE alt IS NOT NULL) AS alt,"
     "  arg_min({'lat': lat, 'lon': lon, 'x': X, 'y': Y, 'z': Z}, (src_file, line_no)) FILTER (WHERE X IS NOT NULL) AS p"
     "  FROM timed WHERE ts IS NOT NULL GROUP BY ID, ts),"
     " flights AS (SELECT *, CAST(sum(fresh) OVER (PARTITION BY ID ORDER BY ts) AS BIGINT) AS flight_no FROM ("
     "  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ID ORDER BY ts) <= INTERVAL 600 SECOND THEN 0 ELSE 1 END AS fresh"
-    "  FROM instants)),"
+    "  FROM instants))"
+)
+
+FLIGHT_LEGS_SQL = _FLIGHTS + (
+    ","
     " places AS (SELECT *, lag(p) OVER (PARTITION BY ID, flight_no ORDER BY ts) AS q FROM flights WHERE p IS NOT NULL),"
     " paths AS (SELECT ID, flight_no, arg_min(p, ts) AS a, arg_max(p, ts) AS b,"
     "  coalesce(sum(sqrt(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) + pow(p.z - q.z, 2))), 0) AS distance"
@@ -156,3 +160,55 @@ CLOSE_ENCOUNTERS_SQL = _chain(FILE_STATUS_CTE) + (
     " SELECT id_a, id_b, CAST(first AS DATE) AS date, min(first) AS first_ts, max(last) AS last_ts, min(distance) AS min_distance"
     " FROM close WHERE distance < 9260 GROUP BY ALL"
 )
+
+FLIGHT_PHASES_SQL = _FLIGHTS + (
+    ", high AS (SELECT ID, flight_no, epoch_us(ts) / 1e6 AS t, alt, max(alt) OVER (PARTITION BY ID, flight_no) AS top FROM flights WHERE alt IS NOT NULL),"
+    " marks AS (SELECT ID, flight_no, any_value(top) AS top_altitude, min(t) AS t0, max(t) AS t3, arg_min(alt, t) AS a0, arg_max(alt, t) AS a3,"
+    "  min(t) FILTER (WHERE alt >= top - 1000) AS t1, max(t) FILTER (WHERE alt >= top - 1000) AS t2,"
+    "  arg_min(alt, t) FILTER (WHERE alt >= top - 1000) AS a1, arg_max(alt, t) FILTER (WHERE alt >= top - 1000) AS a2 FROM high GROUP BY ID, flight_no)"
+    " SELECT ID, flight_no, top_altitude, t1 - t0 AS climb_seconds, t2 - t1 AS cruise_seconds, t3 - t2 AS descent_seconds,"
+    " CASE WHEN t1 > t0 THEN (a1 - a0) / ((t1 - t0) / 60) END AS climb_rate, CASE WHEN t3 > t2 THEN (a2 - a3) / ((t3 - t2) / 60) END AS descent_rate FROM marks"
+)
+
+RESAMPLED_FLIGHTS_SQL = _FLIGHTS + (
+    ", placed AS (SELECT ID, flight_no, ts, p, lag(ts) OVER w AS ts0, lag(p) OVER w AS p0 FROM flights WHERE p IS NOT NULL WINDOW w AS (PARTITION BY ID, flight_no ORDER BY ts)),"
+    " high AS (SELECT ID, flight_no, ts, alt, lag(ts) OVER w AS ts0, lag(alt) OVER w AS alt0 FROM flights WHERE alt IS NOT NULL WINDOW w AS (PARTITION BY ID, flight_no ORDER BY ts)),"
+    " spans AS (SELECT ID, flight_no, min(ts) AS a, max(ts) AS b FROM placed GROUP BY ID, flight_no),"
+    " grid AS (SELECT ID, flight_no, a, b, make_timestamp(unnest(generate_series(CAST(ceil(epoch_us(a) / 1e7) AS BIGINT), CAST(floor(epoch_us(b) / 1e7) AS BIGINT))) * 10000000) AS ts FROM spans),"
+    " found AS (SELECT g.ID, g.flight_no, g.ts, p, p0, epoch_us(g.ts - ts0) / epoch_us(q.ts - ts0) AS f FROM grid g JOIN placed q"
+    "  ON q.ID = g.ID AND q.flight_no = g.flight_no AND q.ts >= g.ts AND coalesce(ts0 < g.ts, q.ts = g.ts)),"
+    " up AS (SELECT g.ID, g.flight_no, g.ts, coalesce(alt0 + (alt - alt0) * epoch_us(g.ts - ts0) / epoch_us(h.ts - ts0), alt) AS alt FROM grid g JOIN high h"
+    "  ON h.ID = g.ID AND h.flight_no = g.flight_no AND h.ts >= g.ts AND coalesce(ts0 < g.ts, h.ts = g.ts)),"
+    " turned AS (SELECT *, CASE WHEN p0 IS NULL THEN p.lon WHEN p.lon - p0.lon > 180 THEN p0.lon + (p.lon - p0.lon - 360) * f"
+    "  WHEN p.lon - p0.lon < -180 THEN p0.lon + (p.lon - p0.lon + 360) * f ELSE p0.lon + (p.lon - p0.lon) * f END AS lon FROM found)"
+    " SELECT t.ID, t.flight_no, t.ts, coalesce(p0.lat + (p.lat - p0.lat) * f, p.lat) AS Lat,"
+    " CASE WHEN lon > 180 THEN lon - 360 WHEN lon < -180 THEN lon + 360 ELSE lon END AS Lon, u.alt AS Altitude"
+    " FROM turned t LEFT JOIN up u ON u.ID = t.ID AND u.flight_no = t.flight_no AND u.ts = t.ts"
+)
+
+AIRSPACE_LOAD_SQL = _chain(FILE_STATUS_CTE) + (
+    f", seen AS (SELECT ID, date_trunc('minute', {TS_EXPR}) AS minute, {_num('Lat')} AS lat, {_num('Lon')} AS lon FROM usable),"
+    " cells AS (SELECT DISTINCT ID, minute, CASE WHEN lat = 90 THEN 89 ELSE CAST(floor(lat) AS BIGINT) END AS cell_lat,"
+    "  CASE WHEN lon = 180 THEN -180 ELSE CAST(floor(lon) AS BIGINT) END AS cell_lon FROM seen"
+    "  WHERE minute IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),"
+    " minutes AS (SELECT cell_lat, cell_lon, minute, count(*) AS n FROM cells GROUP BY ALL),"
+    " days AS (SELECT cell_lat, cell_lon, CAST(minute AS DATE) AS day, count(DISTINCT ID) AS aircraft FROM cells GROUP BY ALL)"
+    " SELECT cell_lat, cell_lon, day, any_value(aircraft) AS aircraft, max(n) AS peak, arg_min(minute, (-n, minute)) AS peak_minute"
+    " FROM days JOIN minutes USING (cell_lat, cell_lon) WHERE CAST(minute AS DATE) = day GROUP BY cell_lat, cell_lon, day"
+)
+
+RECEIVER_OUTAGES_SQL = _TIMED + (
+    ", heard AS (SELECT DISTINCT receiver, date_trunc('hour', ts) AS hour FROM timed WHERE ts IS NOT NULL),"
+    " hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM heard),"
+    " silent AS (SELECT r.receiver, h.hour, row_number() OVER (PARTITION BY r.receiver ORDER BY h.hour) AS k"
+    "  FROM (SELECT DISTINCT receiver FROM feed_files) r CROSS JOIN hours h ANTI JOIN heard USING (receiver, hour))"
+    " SELECT receiver, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours FROM silent GROUP BY receiver, hour - k * INTERVAL 1 HOUR"
+)
+
+RECEIVER_COVERAGE_SQL = _TIMED + (
+    ", sites AS (SELECT receiver AS src_file, 0 AS line_no, Lat, Lon FROM receivers),"
+    f" site AS ({ECEF_POSITIONS_SQL.replace('position_reports', 'sites')}), xyz AS ({ECEF_POSITIONS_SQL}),"
+    f" heard AS (SELECT DISTINCT receiver, ID, ts, {_num('Lat')} AS lat, {_num('Lon')} AS lon, X, Y, Z FROM timed JOIN xyz USING (src_file, line_no) WHERE ts IS NOT NULL)"
+    " SELECT receiver, day, max(d) AS max_distance, median(d) AS median_distance FROM (SELECT h.receiver, CAST(ts AS DATE) AS day,"
+    "  sqrt(pow(h.X - s.X, 2) + pow(h.Y - s.Y, 2) + pow(h.Z - s.Z, 2)) AS d FROM heard h JOIN site s ON s.src_file = h.receiver) GROUP BY receiver, day"
+)

@@ -123,3 +123,25 @@ def approx_speed_quantiles_by_type(flight: DataFrame, accuracy: int = 10000) ->
     q = F.percentile_approx("mean_speed", [0.25, 0.5, 0.75], accuracy)
     g = flight.groupBy("icaoaircrafttype").agg(F.count(F.lit(1)).alias("blocks"), q.alias("_q"))
     return g.select("icaoaircrafttype", "blocks", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))])
+
+
+def compare_features(one: DataFrame, other: DataFrame, features=("duration", "mean_speed", "mean_changeofheading", "distance"), least: float = 1e-6) -> DataFrame:
+    """One row per feature: how many blocks two feature tables share, and how far their values differ.
+
+    Rows that the registry repeats count once. ``filled`` counts shared blocks with a value in
+    ``other`` only. Differences of ``least`` or less count as none.
+    """
+    keys = ["ID", "sample_index"]
+    a = one.select(*keys, F.struct(*features).alias("a")).distinct()
+    b = other.select(*keys, F.struct(*features).alias("b")).distinct()
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    totals = [F.count_if(both).alias("in_both"), F.count_if(F.col("b").isNull()).alias("only_batch"), F.count_if(F.col("a").isNull()).alias("only_variant")]
+    for f in features:
+        apart = F.abs(F.col(f"a.{f}") - F.col(f"b.{f}"))
+        apart = F.when(apart > least, apart).otherwise(F.when(apart.isNotNull(), 0.0))
+        filled = both & F.col(f"a.{f}").isNull() & F.col(f"b.{f}").isNotNull()
+        measures = {"filled": F.count_if(filled), "changed": F.count_if(apart > 0), "mean_difference": F.avg(apart), "max_difference": F.max(apart)}
+        totals.append(F.struct(F.lit(f).alias("feature"), *[m.alias(name) for name, m in measures.items()]).alias(f))
+    row = a.join(b, keys, "full").agg(*totals)
+    each = row.select("in_both", "only_batch", "only_variant", F.explode(F.array(*features)).alias("f"))
+    return each.select("f.feature", "in_both", "only_batch", "only_variant", "f.filled", "f.changed", "f.mean_difference", "f.max_difference")

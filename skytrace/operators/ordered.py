@@ -158,20 +158,20 @@ def sequence_index(
 
 
 def exact_group_median(df: DataFrame, key: str, value: str, out: str = "median", count_out: str | None = None,
-                       keep: list | None = None) -> DataFrame:
+                       keep: list | None = None, chunk: float = 1.0) -> DataFrame:
     """Exact median of ``value`` per ``key``: the middle value, or the mean of
     the two middle values for an even count. Nulls are ignored.
 
     Equal values are first collapsed into counts (with map-side combining), so
     repeated values cost nothing; the remaining distinct values are ranked in
-    chunks of one unit of value (``floor(value)``) by ``sequence_index``. The
+    chunks of ``chunk`` units of value by ``sequence_index``. The
     counts are read twice, so ``df`` should be cheap to recompute (a scan or a
     stored table).
     Returns one row per key that has a non-null value: ``key, out`` (and the
     count when ``count_out`` is given).
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_chunk", F.floor(F.col(value)))
+    counts = counts.withColumn("_chunk", F.floor(F.col(value) / chunk))
     ranked = sequence_index(counts, [key], ["_chunk"], [F.col(value)], index_col="_before", weight=F.col("_c"),
                             keep=keep, materialize=False)
     totals = counts.groupBy(key).agg(F.sum("_c").alias("_total"))

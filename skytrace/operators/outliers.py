@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.operators.ordered import exact_group_median
+from skytrace.session import store
 
 
 def median_duration(features: DataFrame, keep: list | None = None) -> DataFrame:
@@ -15,8 +16,11 @@ def median_duration(features: DataFrame, keep: list | None = None) -> DataFrame:
 
 def attach_group_median(features: DataFrame, keep: list | None = None) -> DataFrame:
     """Every row with its aircraft's exact median duration over all its rows,
-    repeated rows included; an aircraft without durations gets null."""
-    med = median_duration(features, keep).select("ID", "median_duration")
+    repeated rows included; an aircraft without durations gets null.
+
+    The medians are written first, so that adaptive execution can split a busy aircraft's
+    rows in the join; an aggregate on the join's own key would pin them to one task."""
+    med = store(median_duration(features, keep).select("ID", "median_duration"), keep)
     return features.join(med, "ID", "left").select(*features.columns, "median_duration")
 
 

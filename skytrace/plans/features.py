@@ -83,7 +83,8 @@ class FeatureRun:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return T.track_facts(self.deduped, self.config.min_rows, self.config.undated_tracks)
+        # Written, so that adaptive execution can split a busy aircraft's reports where they are joined with it.
+        return store(T.track_facts(self.deduped, self.config.min_rows, self.config.undated_tracks), self.kept)
 
     @cached_property
     def eligible(self) -> DataFrame:

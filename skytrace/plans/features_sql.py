@@ -454,3 +454,17 @@ BLOCK_WEATHER_SQL = _chain(*_BASE, _blocks_cte(100, "strict", "zero")) + (
     f" 100 * layer AS ceiling, {_celsius(1)} AS temperature, {_celsius(2)} AS dewpoint,"
     " CAST(substr(altimeter, 2) AS DOUBLE) / 100 AS pressure FROM seen"
 )
+
+COMPARE_FEATURE_MODES_SQL = (
+    f"WITH one AS (SELECT DISTINCT ID, sample_index, duration, mean_speed, mean_changeofheading, distance FROM ({FLIGHT_FEATURES_SQL})),"
+    f" other AS (SELECT DISTINCT ID, sample_index, duration, mean_speed, mean_changeofheading, distance FROM ({FLIGHT_FEATURES_LENIENT_SQL})),"
+    " shared AS (SELECT one AS a, other AS b, one.ID AS one_id, other.ID AS other_id"
+    "  FROM one FULL JOIN other ON one.ID = other.ID AND one.sample_index = other.sample_index)"
+) + " UNION ALL ".join(
+    f" SELECT '{f}' AS feature, count(*) FILTER (WHERE one_id = other_id) AS in_both, count(*) FILTER (WHERE other_id IS NULL) AS only_batch,"
+    " count(*) FILTER (WHERE one_id IS NULL) AS only_variant,"
+    f" count(*) FILTER (WHERE one_id = other_id AND a.{f} IS NULL AND b.{f} IS NOT NULL) AS filled, count(*) FILTER (WHERE abs(a.{f} - b.{f}) > 1e-6) AS changed,"
+    f" avg(CASE WHEN abs(a.{f} - b.{f}) <= 1e-6 THEN 0 ELSE abs(a.{f} - b.{f}) END) AS mean_difference,"
+    f" max(CASE WHEN abs(a.{f} - b.{f}) <= 1e-6 THEN 0 ELSE abs(a.{f} - b.{f}) END) AS max_difference FROM shared"
+    for f in ("duration", "mean_speed", "mean_changeofheading", "distance")
+)

@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app: str = "skytrace", shuffle_parti
     """A session with the recommended settings, for scripts and tests."""
     b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
     b = b.config("spark.ui.showConsoleProgress", "false")
+    b = b.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         b = b.config(k, v)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from skytrace.config import FeatureConfig
 from skytrace.functions.weather import weather
+from skytrace.operators.coverage import airspace_load, receiver_coverage, receiver_outages
 from skytrace.operators.encounters import close_encounters
+from skytrace.operators.insights import compare_features
+from skytrace.operators.legs import flight_phases, resampled_flights
 from skytrace.plans.features import FeatureRun
 from skytrace.plans.weather import block_weather
 
@@ -114,3 +117,50 @@ def test_weather_of_a_block_is_that_of_its_first_report(spark):
     got = block_weather(reps.union(reps.limit(0)), files_for(spark, reps), FeatureConfig(min_rows=1, sample_size=3)).collect()
     # In time order the texts are those of seconds 0 to 6; the one without a text gets its track's first.
     assert sorted((r.ID, r.sample_index, r.wind_speed) for r in got) == [("A", 0, 6), ("A", 1, 3), ("B", 0, None)]
+
+
+def test_flights_on_an_even_time_grid(spark):
+    rows = [report("A", 5, 10.0, 179.0, 1000), report("A", 15, 20.0, -179.0, None), report("A", 25, None, 0.0, 3000), report("A", 40, 30.0, -170.0, None), report("A", 700, 5.0, 5.0)]
+    rows += [report("B", 1, 1.0, 1.0), report("B", 2, 1.0, 1.0)]  # no multiple of ten seconds between them
+    got = [(r.flight_no, (r.ts - START).total_seconds(), r.Lat, r.Lon, r.Altitude) for r in resampled_flights(usable(spark, rows)).orderBy("ts").collect()]
+    want = [(1, 10, 15.0, 180.0, 1500.0), (1, 20, 22.0, -177.2, 2500.0), (1, 30, 26.0, -173.6, None), (1, 40, 30.0, -170.0, None), (2, 700, 5.0, 5.0, 30000.0)]
+    assert [pytest.approx(w) for w in want] == got
+
+
+def test_phases_of_a_flight(spark):
+    heights = [(0, 1000), (60, 9000), (120, 10000), (180, 2000), (240, 9500), (300, 4500)]
+    rows = [report("A", t, 1.0, 1.0, h) for t, h in heights] + [report("A", 330, 1.0, 1.0, "junk"), report("B", 0, 1.0, 1.0, 500)]
+    got = [tuple(r) for r in flight_phases(usable(spark, rows)).orderBy("ID").collect()]
+    assert got == [("A", 1, 10000.0, 60.0, 180.0, 60.0, 8000.0, 5000.0), ("B", 1, 500.0, 0.0, 0.0, 0.0, None, None)]
+
+
+def test_load_of_cells_at_the_edges(spark):
+    places = [("A", 0, 90.0, 180.0), ("B", 1, 89.5, -180.0), ("C", 70, 89.1, -179.5), ("A", 80, 89.0, -179.1), ("A", 0, -0.5, 0.5), ("A", 0, 90.5, 0.5)]
+    got = [(r.cell_lat, r.cell_lon, r.day.day, r.aircraft, r.peak, r.peak_minute) for r in airspace_load(usable(spark, [report(*p) for p in places])).orderBy("cell_lat", "day").collect()]
+    minute = datetime.timedelta(minutes=1)
+    assert got == [(-1, 0, 6, 1, 1, START), (89, -180, 6, 2, 2, START), (89, -180, 7, 2, 2, START + minute)]
+
+
+def test_outages_and_reach_of_receivers(spark):
+    rows = [report("A", h * 3600, 0.0, lon, src_file=f"{r}.csv") for r, h, lon in (("one", 0, 0.0), ("one", 0, 0.0), ("one", 3, 1.0), ("one", 3.1, 3.0), ("two", 2, 0.0))]
+    reps = reports(spark, rows)
+    files = files_for(spark, reps, extra=[("three.csv", "three", None, 0, START)]).withColumn("receiver", F.split("src_file", "[.]")[0])
+    run = FeatureRun(reps, files, None, FeatureConfig())
+    hour = lambda ts: round((ts - START.replace(minute=0)).total_seconds() / 3600)
+    got = [(r.receiver, hour(r.first_hour), hour(r.last_hour), r.hours) for r in receiver_outages(run.usable, files).orderBy("receiver", "first_hour").collect()]
+    assert got == [("one", 1, 2, 2), ("three", 0, 4, 5), ("two", 0, 1, 2), ("two", 3, 4, 2)]
+    assert receiver_outages(run.usable.limit(0), files).count() == 0
+    sites = spark.createDataFrame([("one", "0", "0"), ("two", "junk", "0"), ("four", "1", "1")], "receiver string, Lat string, Lon string")
+    far = [math.dist(position(0, 0), position(0, lon)) for lon in (1, 3)]
+    got = [(r.receiver, r.day.day, r.max_distance, r.median_distance) for r in receiver_coverage(run.usable, files, sites).orderBy("day").collect()]
+    assert got == [("one", 6, 0.0, 0.0), ("one", 7, pytest.approx(far[1]), pytest.approx(sum(far) / 2))]
+
+
+def test_features_of_two_runs(spark):
+    kind = "ID string, sample_index long, duration double, mean_speed double, mean_changeofheading double, distance double"
+    one = spark.createDataFrame([("A", 0, 1.0, 5.0, None, None), ("A", 0, 1.0, 5.0, None, None), ("A", 1, 2.0, 5.0, 1.0, 1.0)], kind)
+    other = spark.createDataFrame([("A", 0, 1.0 + 1e-7, 7.0, None, 3.0), ("B", 0, 1.0, 1.0, 1.0, 1.0), ("C", 0, 1.0, 1.0, 1.0, 1.0)], kind)
+    got = {r.feature: tuple(r)[1:] for r in compare_features(one, other).collect()}
+    assert got["duration"] == (1, 1, 2, 0, 0, 0.0, 0.0) and got["mean_speed"] == (1, 1, 2, 0, 1, 2.0, 2.0)
+    assert got["mean_changeofheading"] == (1, 1, 2, 0, 0, None, None) and got["distance"] == (1, 1, 2, 1, 0, None, None)
+    assert {tuple(r)[1:] for r in compare_features(one.limit(0), other.limit(0)).collect()} == {(0, 0, 0, 0, 0, None, None)}

@@ -18,6 +18,14 @@ CASES = {
     "file_validation": Q.FILE_VALIDATION_SQL,
     "quarantined_reports": FQ.QUARANTINED_REPORTS_SQL,
     "flight_legs": FQ.FLIGHT_LEGS_SQL,
+    "flight_phases": FQ.FLIGHT_PHASES_SQL,
+    "resampled_flights": FQ.RESAMPLED_FLIGHTS_SQL,
+    "airspace_load": FQ.AIRSPACE_LOAD_SQL,
+    "receiver_outages": FQ.RECEIVER_OUTAGES_SQL,
+    "receiver_coverage": FQ.RECEIVER_COVERAGE_SQL,
+    "close_encounters": FQ.CLOSE_ENCOUNTERS_SQL,
+    "block_weather": Q.BLOCK_WEATHER_SQL,
+    "compare_feature_modes": Q.COMPARE_FEATURE_MODES_SQL,
     "numeric_coercion": FQ.NUMERIC_COERCION_SQL,
     "report_timestamps": FQ.REPORT_TIMESTAMPS_SQL,
     "dedup_reports_dated": Q.DEDUP_REPORTS_DATED_SQL,
@@ -85,7 +93,7 @@ def folder(data_dir):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for t in ("position_reports", "feed_files", "aircraft_registry"):
+    for t in ("position_reports", "feed_files", "aircraft_registry", "receivers"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
