@@ -107,9 +107,9 @@ def test_a_repeated_run_goes_to_its_last_line(spark):
 def test_white_space_after_a_line_does_not_matter(spark):
     line = " ".join(["word"] * 60)
     ends = ["\n\nnext", "\nnext", "", "\r\nnext", "\t\n \n\nnext", " \r\n\r\nnext"]
-    rows = [(k, line + end) for k, end in enumerate(ends)]
+    rows = [(k, line + end.replace("next", f"next{k}")) for k, end in enumerate(ends)]
     got = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in got} == {0: line + ends[0], 2: "", **{k: "next" for k in (1, 3, 4, 5)}}
+    assert {r.doc_id: r.text for r in got} == {0: rows[0][1], 2: "", **{k: f"next{k}" for k in (1, 3, 4, 5)}}
 
 
 def test_lines_of_odd_rows(spark):
