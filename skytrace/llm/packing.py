@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm.merges import MergeTable, cut
 from skytrace.session import reuse
 
 #: Documents of a shard, on average.
@@ -39,27 +38,32 @@ FIRST_NEIGHBOURS = 64
 
 K1, B = 1.2, 0.75  # BM25's usual constants
 
-#: Words in each of a worker's two cache generations; bounds memory only.
-CACHE_ENTRIES = 300_000
-
-#: Letters that have one lower-case form and no other composition (Latin up to U+017F, without the dotted I).
-PLAIN = re.compile("[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f]+")
-
 #: Characters that stand for the bytes 0 to 255 in byte-level vocabularies: printable ones for themselves, others from U+0100 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = [chr(b) if b in _PRINTED else chr(256 + b - sum(p < b for p in _PRINTED)) for b in range(256)]
 
+#: Texts of characters that no other form of composition or of lower case exists for: Latin up to U+017F without the dotted I, and punctuation.
+PLAIN = re.compile("[\t-\r -~\xa1-\u012f\u0131-\u017f\u2010-\u2027\u2030-\u205e]*")
+SPACES = "\t\n\x0b\x0c\r "
+LETTERS, DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe"
+
+#: What stands between words of letters in lower-case text: a shortened English ending, one digit, or other characters.
+BETWEEN = re.compile(f"[^\0{LETTERS}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[{DIGITS}])|[^\0{LETTERS}{DIGITS}]*)")
+
 _encoders: dict[str, WordIds] = {}
 
 
 class WordIds:
-    """Ids of words as bytes, found by the tokenizer library when first met.
+    """Ids of texts as bytes, for tokenizers that drop white space and case and mark word ends.
 
-    When the cache is full it becomes the old generation, from which words that are
-    still in use are taken over.
+    A zero byte takes the place of the mark, so that a byte-pair encoder without such
+    marks gives the same ids, several times as fast. Texts with characters outside
+    ``PLAIN`` or with special tokens go to the tokenizer's own library. Nothing is kept
+    between texts.
     """
 
     def __init__(self, tokenizer_json: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
@@ -67,64 +71,36 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
-        model = json.loads(tokenizer_json)["model"]
-        self.vocabulary = model["vocab"]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        of = self.vocabulary.__getitem__
-        self.merges = MergeTable((of(a), of(b), k, of(a + b)) for k, (a, b) in enumerate(pairs))
-        self.inner = np.array([of(c) for c in BYTE_CHARS], np.int32)
-        self.final = np.array([of(c + "</w>") for c in BYTE_CHARS], np.int32)
-        probe = "It's one\nTWO, 3"
-        whole, parts = self._library([probe]), self._library(["It's", "one", "two", ",", "3"])
-        if whole[0] != b"".join(parts) or self._plain(["one", "straße"]) != self._library(["One", "straße"]):
+        definition = json.loads(tokenizer_json)
+        self.special = [t["content"] for t in definition["added_tokens"]]
+        vocabulary, byte = definition["model"]["vocab"], {c: bytes([b]) for b, c in enumerate(BYTE_CHARS)}
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in definition["model"]["merges"]]
+        rank: dict[bytes, int] = {}
+        ids = []
+        for token in [*BYTE_CHARS, *[c + "</w>" for c in BYTE_CHARS[1:]], *merged]:
+            word = token.removesuffix("</w>")
+            rank[b"".join(map(byte.__getitem__, word)) + b"\0" * (word != token)] = len(ids)
+            ids.append(vocabulary[token])
+        self.ids = np.array(ids, self.width)
+        self.pairs = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=rank, special_tokens={})
+        probe = "It's one\nTWO,  34 stra\xdfe... \"'re'real\""
+        if self._plain(probe) != self._library(probe):
             raise ValueError("only tokenizers that drop white space and case and mark word ends are supported")
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.width).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHE_ENTRIES:
-            self.known, self.old = {}, self.known
-        new = {}
-        for w in words:
-            if w not in self.known:
-                if w in self.old:
-                    self.known[w] = self.old[w]
-                else:
-                    new[w] = self._parts(w)
-        missing = {p for p in set().union(*new.values()) if p not in self.known}
-        plain = [p for p in missing if PLAIN.fullmatch(p)]
-        other = [*missing.difference(plain)]
-        self.known.update(zip(plain, self._plain(plain)))
-        self.known.update(zip(other, self._library(other)))
-        for w, parts in new.items():
-            self.known[w] = b"".join(map(self.known.__getitem__, parts))
-
-    def _plain(self, words: list[str]) -> list[bytes]:
-        """Ids of lower-case words of plain letters, merged here; the library takes several times as long for a word."""
-        if not words:
-            return []
-        raw = [w.encode() for w in words]
-        size = np.array([len(w) for w in raw])
-        data, last = np.frombuffer(b"".join(raw), np.uint8), np.cumsum(size) - 1
-        symbols = self.inner[data]
-        symbols[last] = self.final[data[last]]
-        symbols, size = self.merges.merge(symbols, size)
-        return cut(symbols.astype(self.width), size)
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A word of plain letters in lower case and the full stop or comma after it, which have ids of their own; else the word."""
-        core = word[:-1] if word.endswith((".", ",")) else word
-        return (core.lower(), word[len(core) :]) if PLAIN.fullmatch(core) else (word,)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts; none for null."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+    def _library(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
+
+    def _plain(self, text: str) -> bytes:
+        text = text.lower()
+        for space in SPACES:
+            text = text.replace(space, "\0")
+        return self.ids[self.pairs.encode_to_numpy(BETWEEN.sub("\0\\g<0>\0", text) + "\0")].tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text; none for null."""
+        text = text or ""
+        plain = PLAIN.fullmatch(text) and not any(s in text for s in self.special)
+        return self._plain(text) if plain else self._library(text)
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -145,8 +121,7 @@ def encode_documents(spark: SparkSession, text: Column, tokenizer_path: str, end
         words = _encoders[key]
         end = np.array([end_id], words.width).tobytes()
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                yield pa.array([ids + end for ids in words.encode(batch[k : k + 500].to_pylist())], pa.binary())
+            yield pa.array([words.encode(text.as_py()) + end for text in batch], pa.binary())
 
     return F.arrow_udf(encode, "binary")(text)
 
