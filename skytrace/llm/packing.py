@@ -38,6 +38,9 @@ FIRST_NEIGHBOURS = 64
 
 K1, B = 1.2, 0.75  # BM25's usual constants
 
+#: Terms of a shard whose weights are kept as a matrix, at most.
+COMMON_TERMS = 96
+
 #: Characters that stand for the bytes 0 to 255 in byte-level vocabularies: printable ones for themselves, others from U+0100 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = [chr(b) if b in _PRINTED else chr(256 + b - sum(p < b for p in _PRINTED)) for b in range(256)]
@@ -126,14 +129,22 @@ def encode_documents(spark: SparkSession, text: Column, tokenizer_path: str, end
     return F.arrow_udf(encode, "binary")(text)
 
 
-def _term_counts(width: np.dtype):
+def _distinct(docs: Iterable[np.ndarray], vocabulary: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct terms of each document and how often it has them, in an order that only depends on the document."""
+    place = np.zeros(vocabulary, np.int64)
+    for ids in docs:
+        own = np.arange(len(ids))
+        place[ids] = own
+        terms = ids[place[ids] == own]
+        place[terms] = own[: len(terms)]
+        yield terms, np.bincount(place[ids])
+
+
+def _term_counts(width: np.dtype, vocabulary: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs = np.zeros(1 << 8 * min(width.itemsize, 2), np.int64)
+        docs = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch["ids"].to_pylist():
-                terms = np.unique(np.frombuffer(ids, width))
-                if terms[-1] >= len(docs):
-                    docs = np.append(docs, np.zeros(int(terms[-1]) + 1, np.int64))
+            for terms, _ in _distinct((np.frombuffer(ids.as_py(), width) for ids in batch["ids"]), vocabulary):
                 docs[terms] += 1
         seen = np.flatnonzero(docs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(docs[seen])], names=["term", "docs"])
@@ -143,7 +154,7 @@ def _term_counts(width: np.dtype):
 
 def _weights(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms of each document, one document after the other, their BM25 weights, and where each document ends."""
-    found = [np.unique(d, return_counts=True) for d in docs]
+    found = [*_distinct(docs, len(idf))]
     size = np.array([len(t) for t, _ in found])
     term = np.concatenate([t for t, _ in found]).astype(np.int64)
     count = np.concatenate([c for _, c in found]).astype(np.float32)
@@ -220,29 +231,53 @@ def _plane(x: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 class ShardIndex:
-    """Inverted index of one shard with a BM25 weight for each posting."""
+    """Inverted index of one shard with a BM25 weight for each posting.
+
+    Weights are multiples of 2^-30, so that their sums are exact in any order and copies tie.
+
+    The most common terms would have most of the postings. Their weights form a matrix
+    instead, with a row for each document.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.terms, weight, self.ends = _weights(docs, idf, mean_length)
+        weight = np.round(weight.astype(float) * 2**30) / 2**30
         doc = np.repeat(np.arange(len(docs)), np.diff(self.ends, prepend=0))
-        order = np.argsort(self.terms, kind="stable")
-        self.doc, self.weight = doc[order], weight[order].astype(float)
-        self.start = np.searchsorted(self.terms[order], np.arange(len(idf) + 1))
-        self.indexed = len(docs)
+        having = np.bincount(self.terms, minlength=len(idf))
+        common = np.argsort(-having, kind="stable")[:COMMON_TERMS]
+        common = common[having[common] > len(docs) / 8]
+        self.column = np.full(len(idf), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[self.terms]
+        dense = column >= 0
+        self.matrix = np.zeros((len(docs), len(common)))
+        self.matrix[doc[dense], column[dense]] = weight[dense]
+        self.row_doc = np.arange(len(docs))
+        rare = np.flatnonzero(~dense)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.doc, self.weight = doc[rare], weight[rare]
+        self.start = np.searchsorted(self.terms[rare], np.arange(len(idf) + 1))
 
     def _drop_used(self, unused: np.ndarray) -> None:
         keep = unused[self.doc]
         self.start = np.append(0, np.cumsum(keep))[self.start]
         self.doc, self.weight = self.doc[keep], self.weight[keep]
-        self.indexed = np.count_nonzero(unused)
+        rows = unused[self.row_doc]
+        self.row_doc, self.matrix = self.row_doc[rows], self.matrix[rows]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents that share a term with the seed, best first (ties in shard order)."""
-        if 2 * np.count_nonzero(unused) < self.indexed:
+        if 4 * np.count_nonzero(unused) < 3 * len(self.row_doc):
             self._drop_used(unused)
         terms = self.terms[self.ends[seed - 1] if seed else 0 : self.ends[seed]]
-        spans = [slice(a, b) for a, b in zip(self.start[terms].tolist(), self.start[terms + 1].tolist())]
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(unused))
+        column = self.column[terms]
+        rare = terms[column < 0]
+        spans = [slice(a, b) for a, b in zip(self.start[rare].tolist(), self.start[rare + 1].tolist())] or [slice(0)]
+        found = np.concatenate([self.doc[s] for s in spans])
+        score = np.bincount(found, np.concatenate([self.weight[s] for s in spans]), len(unused)).astype(float)
+        shared = np.zeros(self.matrix.shape[1])
+        shared[column[column >= 0]] = 1
+        score[self.row_doc] += self.matrix @ shared
         score[~unused] = 0
         least = np.partition(score, -FIRST_NEIGHBOURS)[-FIRST_NEIGHBOURS] if len(score) > FIRST_NEIGHBOURS else 0
         for some in (score >= least, score < least):
@@ -323,7 +358,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     vocabulary = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1)
     width = id_type(vocabulary)
     count, size = coded.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
-    terms = coded.select("ids").mapInArrow(_term_counts(width), "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    terms = coded.select("ids").mapInArrow(_term_counts(width, vocabulary), "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     frequency = np.zeros(vocabulary)
     for r in terms.collect():  # one row for each id of the vocabulary at most
         frequency[r.term] = r.docs
