@@ -348,6 +348,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096,
     ``offset`` (place in the sequence). A text's tokens are those of the tokenizer
     library without added special tokens, and then ``end_id``; a null text has only that
     one. Every token lies in exactly one piece.
+    Rows that repeat an id are packed one by one. Documents that are equally near to a
+    seed follow in the order of their ids, then of their tokens.
     """
     spark = docs.sparkSession
     key = docs.schema[id_col].dataType
