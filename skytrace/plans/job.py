@@ -88,7 +88,7 @@ def run_feature_job(
         tracks = run.block_stats.where(F.col("block_rows") >= 2) if count_tracks_with_blocks else run.block_stats
         summary = RunSummary(
             files_processed=files.count(),
-            distinct_ids=run.facts.count(),
+            distinct_ids=run.sizes.count(),
             processed_aircraft=tracks.select("ID").distinct().count(),
             extracted_features=written.get["rows"],
         )

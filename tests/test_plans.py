@@ -26,3 +26,8 @@ def test_usable_rows_filter_is_pushed_to_the_scan(spark, data_dir):
     plan = plan_of(run.usable)
     assert "PushedFilters: [IsNotNull(ID)" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_reports_move_once_until_they_are_clean_points(spark, data_dir):
+    plan = plan_of(C.feature_run(spark, os.path.join(data_dir, "sf0.001")).clean_with_neighbours)
+    assert plan.count("Exchange hashpartitioning") == 1

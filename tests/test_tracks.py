@@ -203,3 +203,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in other.collect())
     assert a == b and len(a) == 15
     assert all(0 <= r.mean_changeofheading <= 180 for r in base.collect())
+
+
+def test_long_and_short_tracks_are_cleaned_alike(spark):
+    # Made-up tracks with gaps, repeats, missing times and reports in three files.
+    rows = []
+    for k, n in (("a", 40), ("b", 90)):
+        times = [None if i % 17 == 5 else t for i, t in enumerate(reversed(seconds(n)))]
+        some = [None if i % 5 < 2 else str(i * 1.5) for i in range(n)]
+        rows += track(k, times, Speed=some, Heading=some[::-1], Lat=some, Lon=[None] * n, Tail=[None, "T1"] * (n // 2))
+        rows += track(k, times[:7], Speed=["1"] * 7)
+    reps = reports(spark, [{**r, "src_file": f"f{i % 3}.csv"} for i, r in enumerate(rows)])
+    files = files_for(spark, reps)
+    for config in (FeatureConfig(min_rows=30), FeatureConfig(min_rows=30, fill="ffill", dedup_on_date=True)):
+        found = []
+        for most in (1_000, 60, 0):
+            points = FeatureRun(reps, files, None, config.with_(whole_rows=most)).clean_with_neighbours
+            found.append(sorted(map(repr, points.collect())))
+        assert len(found[0]) > 100 and found[0] == found[1] == found[2]
