@@ -6,25 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.config import FeatureConfig
-from skytrace.functions.text import is_missing
 from skytrace.functions.weather import weather
 from skytrace.plans.features import FeatureRun
-from skytrace.session import store
 
 
 def block_weather(reports: DataFrame, files: DataFrame, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """One row per block of at least two reports with the weather of its first report.
 
-    Weather texts are long and hardly any is needed. So the feature chain carries the place of
-    each text instead, by which a report without one gets its track's first. Only
-    the texts of the blocks' first reports are then fetched and decoded.
+    A report without a weather text has its track's first. Only the texts of the blocks' first reports are decoded.
     """
-    place = F.concat_ws(":", "line_no", "src_file")
-    marked = reports.drop("Altitude").withColumn("Metar", F.when(~is_missing("Metar"), place))
     size = config.sample_size
-    starts = FeatureRun(marked, files, None, config).clean.where(F.col("pos") % size < 2)
-    blocks = starts.groupBy("ID", F.floor(F.col("pos") / size).alias("sample_index")).agg(F.min(F.struct("pos", "Metar")).alias("first"), F.count(F.lit(1)).alias("starts"))
-    blocks = store(blocks.where("starts = 2").select("ID", "sample_index", F.col("first.Metar").alias("place")))
-    texts = reports.select(place.alias("place"), "Metar").join(blocks.select("place").distinct(), "place").dropDuplicates(["place"])
-    decoded = texts.select("place", *[v.alias(name) for name, v in weather(F.col("Metar")).items()])
-    return blocks.join(decoded, "place", "left").drop("place")
+    starts = FeatureRun(reports.drop("Altitude"), files, None, config).clean.where(F.col("pos") % size < 2)
+    blocks = starts.groupBy("ID", F.floor(F.col("pos") / size).alias("sample_index")).agg(
+        F.min(F.struct("pos", "Metar")).alias("first"), F.count(F.lit(1)).alias("starts")
+    )
+    return blocks.where("starts = 2").select("ID", "sample_index", *[v.alias(name) for name, v in weather(F.col("first.Metar")).items()])

@@ -31,3 +31,18 @@ def test_usable_rows_filter_is_pushed_to_the_scan(spark, data_dir):
 def test_reports_move_once_until_they_are_clean_points(spark, data_dir):
     plan = plan_of(C.feature_run(spark, os.path.join(data_dir, "sf0.001")).clean_with_neighbours)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_weather_texts_travel_with_their_reports(spark, data_dir):
+    plan = plan_of(C.block_weather(spark, os.path.join(data_dir, "sf0.001")))
+    assert "LeftOuter" not in plan and "SortMergeJoin" not in plan
+
+
+def test_run_summary_cleans_reports_once(spark, data_dir, monkeypatch):
+    from skytrace.plans import features
+
+    def twice(*_):
+        raise AssertionError("repeats are dropped a second time")
+
+    monkeypatch.setattr(features, "dedup_reports", twice)
+    assert C.run_summary(spark, os.path.join(data_dir, "sf0.001")).first().processed_aircraft > 0
