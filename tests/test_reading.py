@@ -87,3 +87,14 @@ def test_job_leaves_no_intermediates(spark, workdir):
     before = set(os.listdir(base))
     run_feature_job(spark, f"{workdir}/in", f"{workdir}/out", config=FeatureConfig(min_rows=1, sample_size=5))
     assert set(os.listdir(base)) == before
+
+
+def test_lines_are_split_once_and_stay_where_they_are(spark):
+    lines = [("a.csv", 0, "Time,ID,Other"), ("a.csv", 0, "10:00:00,7"), ("a.csv", 0, ",8,x,y,z")]
+    numbered, _ = number_lines(spark.createDataFrame(lines, "src_file string, _split long, value string").coalesce(1))
+    reports = parse_lines(numbered)
+    assert [(r.line_no, r.ID, r.Time, r.Tail, r.overflow) for r in reports.orderBy("line_no").collect()] == [
+        (2, "7", "10:00:00", None, None), (3, "8", None, None, "y,z")]
+    plan = reports._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("split(") == 2  # the header and the line
+    assert "hashpartitioning" not in plan.executedPlan().toString()
