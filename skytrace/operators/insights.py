@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.text import normalize_key
@@ -44,15 +44,33 @@ def track_gaps(points: DataFrame, long_gap_seconds: float = 600.0) -> DataFrame:
     )
 
 
-def track_summary(clean: DataFrame, features: DataFrame) -> DataFrame:
-    """One overview row per cleaned track."""
-    pts = clean.groupBy("ID").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.sum(F.when(F.col("ts").isNull(), 1).otherwise(0)).cast("long").alias("null_ts"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_distinct(F.to_date("ts")).alias("days"),
-        F.avg("Speed").alias("avg_speed"),
+def point_stats() -> dict[str, Column]:
+    """What ``track_summary`` and ``tracks_without_position`` need to know of each block's points.
+
+    Points are in time order, so a track has as many days as points on another day than the one before.
+    """
+    day, day_before = F.to_date("ts"), F.to_date(F.col("_prev_row.v.ts"))
+    return {
+        "null_ts": F.count_if(F.col("ts").isNull()),
+        "first_ts": F.min("ts"),
+        "last_ts": F.max("ts"),
+        "new_days": F.count_if(day.isNotNull() & ~day.eqNullSafe(day_before)),
+        "speeds": F.count("Speed"),
+        "speed_sum": F.sum("Speed"),
+        "lats": F.count("Lat"),
+        "lons": F.count("Lon"),
+    }
+
+
+def track_summary(blocks: DataFrame, features: DataFrame) -> DataFrame:
+    """One overview row per cleaned track, from its blocks with their ``point_stats`` and its features."""
+    pts = blocks.groupBy("ID").agg(
+        F.sum("block_rows").alias("reports"),
+        F.sum("null_ts").alias("null_ts"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("new_days").alias("days"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed"),
     )
     blk = features.groupBy("ID").agg(F.count(F.lit(1)).alias("blocks"), F.sum("distance").alias("total_distance"))
     out = pts.join(blk, "ID", "left")
@@ -62,12 +80,12 @@ def track_summary(clean: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def tracks_without_position(clean: DataFrame, features: DataFrame) -> DataFrame:
-    """Cleaned tracks whose filled Lat or Lon is null throughout."""
-    pts = clean.groupBy("ID").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count("Lat").alias("_lat"),
-        F.count("Lon").alias("_lon"),
+def tracks_without_position(blocks: DataFrame, features: DataFrame) -> DataFrame:
+    """Cleaned tracks whose filled Lat or Lon is null throughout, from their blocks with their ``point_stats``."""
+    pts = blocks.groupBy("ID").agg(
+        F.sum("block_rows").alias("reports"),
+        F.sum("lats").alias("_lat"),
+        F.sum("lons").alias("_lon"),
     ).where((F.col("_lat") == 0) | (F.col("_lon") == 0))
     missing = (
         F.when((F.col("_lat") == 0) & (F.col("_lon") == 0), F.lit("both"))

@@ -5,6 +5,7 @@ import math
 from helpers import files_for, reports, seconds, track
 from skytrace.config import FeatureConfig
 from skytrace.operators import enrich as E
+from skytrace.operators import insights as I
 from skytrace.operators import outliers as O
 from skytrace.plans.features import FeatureRun
 
@@ -221,3 +222,15 @@ def test_long_and_short_tracks_are_cleaned_alike(spark):
             points = FeatureRun(reps, files, None, config.with_(whole_rows=most)).clean_with_neighbours
             found.append(sorted(map(repr, points.collect())))
         assert len(found[0]) > 100 and found[0] == found[1] == found[2]
+
+
+def test_track_summary_counts_over_blocks(spark):
+    rows = track("1", ["23:59:58", "23:59:59", "00:00:01", "junk", "00:00:02"], Speed=["1", "2", "3", "4", "10"])
+    for r in rows[2:]:
+        r["Date"] = "2024-05-08"
+    reps = reports(spark, rows + track("2", ["junk"]))
+    run = FeatureRun(reps, files_for(spark, reps), None, FeatureConfig(min_rows=1, sample_size=2))
+    run.more_stats = I.point_stats()
+    got = {r.ID: (r.reports, r.null_ts, r.days, r.blocks, r.avg_speed) for r in I.track_summary(run.block_stats, run.features).collect()}
+    assert got == {"1": (5, 1, 2, 2, 4.0), "2": (1, 1, 0, 0, None)}
+    assert {r.ID: (r.missing, r.reports) for r in I.tracks_without_position(run.block_stats, run.features).collect()} == {"1": ("both", 5), "2": ("both", 1)}
