@@ -46,3 +46,8 @@ def test_run_summary_cleans_reports_once(spark, data_dir, monkeypatch):
 
     monkeypatch.setattr(features, "dedup_reports", twice)
     assert C.run_summary(spark, os.path.join(data_dir, "sf0.001")).first().processed_aircraft > 0
+
+
+def test_track_overviews_clean_reports_once(spark, data_dir):
+    for job in (C.track_summary, C.tracks_without_position):
+        assert "Window" not in plan_of(job(spark, os.path.join(data_dir, "sf0.001")))  # only the written blocks are read
