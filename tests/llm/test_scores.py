@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skytrace.llm.language_model import ClassNetwork, score_documents
+from skytrace.llm.language_model import CLASSES, STATE, ClassNetwork, Trainer, Vocabulary, WordSoftmax, score_documents
 from skytrace.llm.nearest import CellIndex, HashTables, length_group, nearest
 from skytrace.llm.packing import ShardIndex, pack
 from skytrace.llm.quality import ByteNetwork, fit_network, fit_quality, quality_score
@@ -68,6 +69,39 @@ def test_recurrent_gradient_equals_differences():
         assert abs((up - down) / 2e-2 - grad[at]) < 2e-3
 
 
+def test_words_of_a_class_depend_on_the_state():
+    rng = np.random.default_rng(15)
+    size = 4 * (CLASSES - 1)
+    vocabulary = Vocabulary(pa.array([b"%d" % k for k in range(size)]), np.append(rng.integers(1, 9, size), 0), np.full(size + 1, CLASSES - 1), np.zeros(size + 1, int), 5_000, 900)
+    vocabulary.group(rng.permutation(size) % (CLASSES - 1))
+    start = np.concatenate([ClassNetwork.fresh(vocabulary.class_counts()).flat, WordSoftmax.fresh(vocabulary).flat])
+    trainer = Trainer(start, vocabulary, rate=0.02)
+    some = np.append(np.flatnonzero(vocabulary.classes < 5), size)  # words of five classes, and one without a class of its own
+    before, word, state = rng.integers(0, CLASSES + 1, (6, 5)), rng.choice(some, (6, 5)), np.zeros((5, STATE), np.float32)
+
+    def loss():
+        states, classes = trainer.net.run(before, state)[0], vocabulary.classes[word.ravel()]
+        logs = trainer.net.class_logs(states)[np.arange(30), classes] + trainer.words.logs(states.reshape(-1, STATE + 1), classes, vocabulary.within[word.ravel()])
+        return -float(logs.astype(float).mean())
+
+    first = loss()
+    for _ in range(40):
+        trainer.step(trainer.gradient(before, word, np.ones((6, 5), bool), state)[0])
+    assert loss() < first - 1
+    states = trainer.net.run(before, state)[0].reshape(-1, STATE + 1)
+    chances = np.exp([trainer.words.logs(states, np.full(30, 3), np.full(30, k)) for k in range(4)])
+    assert np.allclose(chances.sum(axis=0), 1, atol=1e-4) and np.ptp(chances, axis=1).max() > 0.05
+    grad, _ = trainer.gradient(before, word, np.ones((6, 5), bool), state)
+    for part in (slice(0, ClassNetwork.SIZE), slice(ClassNetwork.SIZE, None)):
+        for at in np.arange(len(grad))[part][np.argsort(-np.abs(grad[part]))[:60:10]]:
+            trainer.weights[at] += 1e-2
+            up = loss()
+            trainer.weights[at] -= 2e-2
+            down = loss()
+            trainer.weights[at] += 1e-2
+            assert abs((up - down) / 2e-2 - grad[at]) < 2e-3
+
+
 def test_language_model_beats_word_counts(spark):
     rng = random.Random(10)
     tongues = [[sentence(rng, 1) for _ in range(80)] for _ in range(3)]
