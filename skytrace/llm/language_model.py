@@ -1,8 +1,8 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Words are counted over all training documents. The most frequent ones are grouped into
-classes of one size, of words that occur in similar documents, and all others form one
-more class. The network reads the classes of the words so far. From its state one softmax
+classes of words that are about as frequent and occur in similar documents, and all others
+form one more class. The network reads the classes of the words so far. From its state one softmax
 gives each class a probability, and a second one each word of the class. The last class has
 any number of words, also unseen ones, so there a word has its share of the class's count.
 Documents run side by side in lanes, in windows of ``WINDOW`` steps, and the state is carried
@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 from skytrace.session import reuse
 
 HEAD_WORDS = 200_000  # words that tasks know by a broadcast table
-CLASS_WORDS = 20_000  # most frequent words, which have classes by their company
-CLASSES = 65  # one more than a power of two; the last one holds all words without a class of their own
-CLASS_SIZE = -(-CLASS_WORDS // (CLASSES - 1))  # words of any other class, at most
+TIERS = ((1_000, 16), (19_000, 64))  # most frequent words, then the next ones, and the classes (a power of two) that they are dealt to by their company
+CLASS_WORDS = sum(words for words, _ in TIERS)
+CLASS_SIZES = np.repeat([-(-words // classes) for words, classes in TIERS], [classes for _, classes in TIERS])  # words of each class, at most
+CLASSES = len(CLASS_SIZES) + 1  # the last one holds all words without a class of their own
 STATE = 16  # size of the network's state
 WINDOW = 32  # steps of truncated backpropagation
 MOST_WEIGHT = 4  # of a state value in a softmax, so that exponentials of float32 stay in range
 MARKERS, SKETCH = 1_000, 16  # words whose presence describes a document, and the size of that description
 LANE_STEPS = 1_024  # least steps of a lane, so that small inputs give enough updates
 BATCH_WORDS = 6_000_000  # words laid out in lanes together; bounds memory only
+BLOCK = 32_768  # numbers of an array that are worked on together, so that they stay in a core's cache
 
 END = b""  # closes every document; no word is empty
 
@@ -127,6 +129,16 @@ def _cluster(rows: np.ndarray, k: int) -> np.ndarray:
     return mine
 
 
+def _classes(company: np.ndarray) -> np.ndarray:
+    """Classes of the most frequent words, by what describes the documents around them."""
+    rows = company / np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-9)
+    classes, word, first = np.empty(len(rows), np.int64), 0, 0
+    for words, count in TIERS:
+        classes[word : word + words] = first + _cluster(rows[word : word + words], count)
+        word, first = word + words, first + count
+    return classes
+
+
 class Lanes:
     """Word sequences of documents, laid out side by side so that steps run over all lanes."""
 
@@ -157,6 +169,17 @@ class Lanes:
             yield tuple(np.ascontiguousarray(x[:, a : a + WINDOW].T) for x in (self.before, self.word, self.doc))
 
 
+def _blocks(size: int, step: int) -> list[slice]:
+    return [slice(a, a + step) for a in range(0, size, step)]
+
+
+def _chosen_logs(states: np.ndarray, table: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each row's target under a softmax."""
+    x = states @ table
+    own = x[np.arange(len(x)), target]
+    return own - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], np.float32))
+
+
 def _softmax_error(logits: np.ndarray, target: np.ndarray, weight: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
     """Gradient of the weighted losses for the logits, which it replaces: each row still has to be multiplied by its scale."""
     e = np.exp(logits, out=logits)
@@ -210,6 +233,10 @@ class ClassNetwork:
         x = states.reshape(-1, STATE + 1) @ self.top
         return x - np.log(np.exp(x) @ np.ones((CLASSES, 1), np.float32))
 
+    def logs(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each next class after a state."""
+        return np.concatenate([_chosen_logs(states[b], self.top, target[b]) for b in _blocks(len(states), BLOCK // STATE)])
+
     def gradient(
         self, before: np.ndarray, target: np.ndarray, real: np.ndarray, state: np.ndarray, further: Callable[[np.ndarray], np.ndarray] | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -220,8 +247,12 @@ class ClassNetwork:
         trace: list = []
         states, last = self.run(before, state, trace)
         rows = states.reshape(-1, STATE + 1)
-        d, scale = _softmax_error(rows @ self.top, target.ravel(), (real / max(1, real.sum())).ravel())
-        into = d @ self.out.T * scale
+        target, weight = target.ravel(), (real / max(1, real.sum())).ravel()
+        into, d_top = np.empty((len(rows), STATE), np.float32), np.zeros_like(self.top)
+        for b in _blocks(len(rows), BLOCK // STATE):
+            d, scale = _softmax_error(rows[b] @ self.top, target[b], weight[b])
+            into[b] = d @ self.out.T * scale
+            d_top += (rows[b] * scale).T @ d
         if further:
             into += further(rows)
         into = np.ascontiguousarray(into.reshape(*before.shape, STATE).transpose(0, 2, 1))
@@ -242,55 +273,60 @@ class ClassNetwork:
             d_turn += old @ through.T
             carried = (self.turn @ through + kept) * going[t]
         by_class = np.stack([np.bincount(before.ravel(), row.ravel(), CLASSES + 1) for row in d_read], axis=1)
-        parts = (by_class.astype(np.float32), d_turn, (rows * scale).T @ d)
+        parts = (by_class.astype(np.float32), d_turn, d_top)
         return np.concatenate([p.ravel() for p in parts]), last.copy()
 
 
 class WordSoftmax:
     """For each class but the last one, a softmax over its words that depends on the network's state."""
 
-    SHAPE = (CLASSES - 1, STATE + 1, CLASS_SIZE)  # the last row of a class is the bias
+    ENDS = np.cumsum((STATE + 1) * CLASS_SIZES)
 
     def __init__(self, flat: np.ndarray):
         self.flat = flat.astype(np.float32, copy=False)
-        self.table = self.flat.reshape(self.SHAPE)
+        self.tables = self.split(self.flat)
+
+    @classmethod
+    def split(cls, flat: np.ndarray) -> list[np.ndarray]:
+        """A table for each class, with a column for each word; its last row is the bias."""
+        return [part.reshape(STATE + 1, -1) for part in np.split(flat, cls.ENDS[:-1])]
 
     @classmethod
     def fresh(cls, vocabulary: Vocabulary) -> WordSoftmax:
         """Softmaxes that give each word its share of the class's count, whatever the state."""
-        table = np.zeros(cls.SHAPE, np.float32)
-        table[:, -1] = -1e4  # places without a word
-        own = np.flatnonzero(vocabulary.classes < CLASSES - 1)
-        share = vocabulary.counts[own] / vocabulary.class_counts()[vocabulary.classes[own]]
-        table[vocabulary.classes[own], -1, vocabulary.within[own]] = np.log(share)
-        return cls(table.ravel())
-
-    def _classes(self, states: np.ndarray, classes: np.ndarray, within: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each class: the rows whose next word is of it, their states, the words' places in the class, and the logits of all its words."""
+        softmax = cls(np.zeros(cls.ENDS[-1], np.float32))
+        for c, (table, total) in enumerate(zip(softmax.tables, vocabulary.class_counts())):
+            own = np.flatnonzero(vocabulary.classes == c)
+            table[-1] = -1e4  # places without a word
+            table[-1, vocabulary.within[own]] = np.log(vocabulary.counts[own] / total)
+        return softmax
+
+    def _classes(self, states: np.ndarray, classes: np.ndarray, within: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each class: the rows whose next word is of it, their states, and the words' places in the class."""
         order = np.argsort(classes.astype(np.uint8), kind="stable")
         ends = np.cumsum(np.bincount(classes, minlength=CLASSES)[:-1]).tolist()
         order = order[: ends[-1]]
         states, within = states[order], within[order]
         for c, (a, b) in enumerate(zip([0, *ends], ends)):
             if a < b:
-                yield c, order[a:b], states[a:b], within[a:b], states[a:b] @ self.table[c]
+                yield c, order[a:b], states[a:b], within[a:b]
 
     def logs(self, states: np.ndarray, classes: np.ndarray, within: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability within its class after a state; 0 in the last class."""
-        out, ones = np.zeros(len(states), np.float32), np.ones(CLASS_SIZE, np.float32)
-        for _, rows, _, at, x in self._classes(states, classes, within):
-            own = x[np.arange(len(x)), at]
-            out[rows] = own - np.log(np.exp(x, out=x) @ ones)
+        out = np.zeros(len(states), np.float32)
+        for c, rows, s, at in self._classes(states, classes, within):
+            out[rows] = _chosen_logs(s, self.tables[c], at)
         return out
 
     def gradient(self, states: np.ndarray, classes: np.ndarray, within: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:
         """Gradient of the words' summed loss times ``weight``, for all weights in one row, and for the states."""
-        table, into = np.zeros_like(self.table), np.zeros((len(states), STATE), np.float32)
-        for c, rows, s, at, x in self._classes(states, classes, within):
-            d, scale = _softmax_error(x, at, weight)
-            np.matmul((s * scale).T, d, out=table[c])
-            into[rows] = d @ self.table[c, :STATE].T * scale
-        return table.ravel(), into
+        flat, into = np.zeros_like(self.flat), np.zeros((len(states), STATE), np.float32)
+        tables = self.split(flat)
+        for c, rows, s, at in self._classes(states, classes, within):
+            d, scale = _softmax_error(s @ self.tables[c], at, weight)
+            np.matmul((s * scale).T, d, out=tables[c])
+            into[rows] = d @ self.tables[c][:STATE].T * scale
+        return flat, into
 
 
 class Trainer:
@@ -314,18 +350,13 @@ class Trainer:
 
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1
-        self.mean *= 0.9
-        self.mean += 0.1 * gradient
-        self.var *= 0.99
-        gradient *= gradient
-        gradient *= 0.01
-        self.var += gradient
-        change = np.sqrt(self.var, out=gradient)
-        change += 1e-7
-        np.divide(self.mean, change, out=change)
-        change *= self.rate / (1 + self.steps / 300) * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.weights -= change
-        for part in (self.net.out, self.words.table[:, :STATE]):
+        rate = self.rate / (1 + self.steps / 300) * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        for b in _blocks(len(gradient), BLOCK):
+            g, mean, var = gradient[b], self.mean[b], self.var[b]
+            mean += 0.1 * (g - mean)
+            var += 0.01 * (g * g - var)
+            self.weights[b] -= rate * mean / (np.sqrt(var) + 1e-7)
+        for part in (self.net.out, *(table[:STATE] for table in self.words.tables)):
             np.clip(part, -MOST_WEIGHT, MOST_WEIGHT, out=part)
 
 
@@ -383,9 +414,8 @@ def _score(vocabulary: Vocabulary, weights: np.ndarray):
             score = np.zeros(len(places) + 1)
             for before, word, doc in lanes.windows():
                 states, state = net.run(before, state)
-                target = vocabulary.classes[word.ravel()]
-                logs = net.class_logs(states)[np.arange(word.size), target]
-                logs += words.logs(states.reshape(-1, STATE + 1), target, vocabulary.within[word.ravel()])
+                states, target = states.reshape(-1, STATE + 1), vocabulary.classes[word.ravel()]
+                logs = net.logs(states, target) + words.logs(states, target, vocabulary.within[word.ravel()])
                 score += np.bincount(doc.ravel(), logs, len(score))
             columns = [
                 ids,
@@ -442,7 +472,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     company = np.zeros((min(size, CLASS_WORDS), SKETCH))
     for r in texts.mapInArrow(_describe(vocabulary), kind).groupBy("word").agg(*sums).collect():
         company[r.word] = r[1:]
-    vocabulary.group(_cluster(company / np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-9), CLASSES - 1))
+    vocabulary.group(_classes(company))
 
     start = np.concatenate([ClassNetwork.fresh(vocabulary.class_counts()).flat, WordSoftmax.fresh(vocabulary).flat])
     sent = spark.sparkContext.broadcast((vocabulary, start))
