@@ -9,6 +9,7 @@ from skytrace.config import FeatureConfig
 from skytrace.operators.validation import file_status
 from skytrace.plans.job import run_feature_job
 from skytrace.sources.csv_tree import number_lines, parse_lines, read_report_tree, scan_reports
+from skytrace.streaming.landing import parse_batch
 
 
 def write(path, text):
@@ -43,6 +44,24 @@ def test_line_ends_and_hidden_files(spark, workdir):
     assert sorted((r.line_no, r.ID, r.Time) for r in scan_reports(spark, workdir).collect()) == [(2, "1", "10:00:00"), (4, "2", "10:00:01")]
 
 
+def test_landed_files_are_read_once_and_checked_without_parsing(spark, workdir):
+    write(f"{workdir}/rx/ok.csv", "ID,Time\r\n1,10:00:00\r\n\r\n2\n")
+    write(f"{workdir}/rx/long.csv", "ID,Time\n1,10:00:00,\n")
+    write(f"{workdir}/rx/blank.csv", "\nID,Time\n")
+    write(f"{workdir}/rx/bare.csv", "ID,Time")
+    batch = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(workdir).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_size").alias("_size"), F.col("_metadata.file_modification_time").alias("_mtime"), "value")
+    reports, files = parse_batch(batch, workdir)
+    status = file_status(files, reports)
+    plan = status._jdf.queryExecution().optimizedPlan().toString()
+    assert "] text" not in plan and "split(value" not in plan
+    by_rows = file_status(files.drop("data_lines", "long_line"), reports)
+    got = {r.src_file: (r.status, r.data_lines) for r in status.collect()}
+    assert got == {r.src_file: (r.status, r.data_lines) for r in by_rows.collect()}
+    assert got == {"rx/ok.csv": ("ok", 2), "rx/long.csv": ("malformed", 1), "rx/blank.csv": ("no_id", 1), "rx/bare.csv": ("ok", 0)}
+
+
 def test_lines_are_numbered_across_splits(spark, workdir):
     lines = [f"{k},{'x' * (k % 50)}" for k in range(2, 6_000)]
     write(f"{workdir}/big.csv", "\n".join(["ID,Time", *lines]) + "\n")
